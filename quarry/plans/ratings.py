@@ -175,28 +175,28 @@ headers AS (
 ), body AS (
   SELECT l.file_name, l.line_no, l.line FROM movie_lines l LEFT JOIN headers h USING (file_name)
   WHERE h.header IS NULL OR l.line <> h.header
-), fields AS (
+), mfields AS (
   SELECT file_name, line_no, line,
          {_sql_field(_CSV1, 1)} AS f1, {_sql_field(_CSV2, 2)} AS f2, {_sql_field(_CSV3, 3)} AS f3
   FROM body
-), typed AS (
+), mtyped AS (
   SELECT file_name, line_no, line,
          CASE WHEN regexp_full_match(trim({_sql_unquote('f1')}), {_INT})
               THEN TRY_CAST(trim({_sql_unquote('f1')}) AS BIGINT) END AS movie_id,
          {_sql_unquote('f2')} AS title, {_sql_unquote('f3')} AS genres, f2 IS NOT NULL AS has_title
-  FROM fields
-), classified AS (
-  SELECT *, coalesce(movie_id IS NOT NULL AND has_title, false) AS ok FROM typed
+  FROM mfields
+), mclassified AS (
+  SELECT *, coalesce(movie_id IS NOT NULL AND has_title, false) AS ok FROM mtyped
 ), good_movies AS (
-  SELECT file_name, line_no, movie_id, title, genres FROM classified WHERE ok
+  SELECT file_name, line_no, movie_id, title, genres FROM mclassified WHERE ok
 )"""
 
 READ_RATINGS_SQL = f"WITH {RATING_PARSE_SQL} SELECT * FROM good_ratings"
 RATING_REJECTS_SQL = f"WITH {RATING_PARSE_SQL} SELECT file_name, line_no, line FROM classified WHERE NOT ok"
 READ_MOVIES_SQL = f"WITH {MOVIE_PARSE_SQL} SELECT * FROM good_movies"
-MOVIE_REJECTS_SQL = f"WITH {MOVIE_PARSE_SQL} SELECT file_name, line_no, line FROM classified WHERE NOT ok"
+MOVIE_REJECTS_SQL = f"WITH {MOVIE_PARSE_SQL} SELECT file_name, line_no, line FROM mclassified WHERE NOT ok"
 DROP_HEADER_LINES_SQL = f"WITH {MOVIE_PARSE_SQL} SELECT * FROM body"
-RATING_CATALOG_COUNTS_SQL = f"""WITH {RATING_PARSE_SQL}, {MOVIE_PARSE_SQL.replace('classified', 'mclassified').replace('typed', 'mtyped').replace('fields', 'mfields')}
+RATING_CATALOG_COUNTS_SQL = f"""WITH {RATING_PARSE_SQL}, {MOVIE_PARSE_SQL}
 SELECT (SELECT count(*) FROM classified WHERE ok) AS good_ratings,
        (SELECT count(*) FROM classified WHERE NOT ok) AS rejected_rating_lines,
        (SELECT count(*) FROM mclassified WHERE ok) AS movies,
