@@ -39,6 +39,15 @@ def _raw_lines(spark: SparkSession, folder: str, line_sep: str) -> DataFrame:
     )
 
 
+def located_lines(raw: DataFrame) -> DataFrame:
+    """``path``, ``block_start`` and ``line`` of a ``value`` text scan (batch or stream)."""
+    return raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_text_lines(
     spark: SparkSession,
     folder: str,
@@ -53,23 +62,22 @@ def read_text_lines(
     terminator; tabs, trailing spaces and empty lines are kept). Only
     ``line_sep`` ends a line, so a carriage return stays in the text.
     """
-    raw = _raw_lines(spark, folder, line_sep)
+    located = located_lines(_raw_lines(spark, folder, line_sep))
     if not with_line_numbers:
-        return raw.select(
-            relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
-            F.col("value").alias("line"),
-        )
-    return number_lines(raw, folder)
+        return located.select(relative_name(F.col("path"), folder).alias("file_name"), "line")
+    return number_lines(located, folder)
 
 
-def number_lines(raw: DataFrame, folder: str) -> DataFrame:
-    """Add file names and line numbers to a ``value`` text scan."""
-    located = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_pos"),
-        F.col("value").alias("line"),
-    )
+def number_lines(located: DataFrame, folder: str, cached: list | None = None) -> DataFrame:
+    """Add line numbers to ``path, block_start, line`` rows read in file order.
+
+    Each split is read in order inside one task, so the position inside a
+    split comes from ``monotonically_increasing_id``; the lines of earlier
+    splits of the same file come from a per-split count (one row per split).
+    The per-split table is cached; when ``cached`` is given it is appended
+    there so the caller can release it once the lines are written.
+    """
+    located = located.withColumn("row_pos", F.monotonically_increasing_id())
     blocks = located.groupBy("path", "block_start").agg(
         F.min("row_pos").alias("first_pos"), F.count("*").alias("n_lines")
     )
@@ -78,16 +86,17 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
         "path",
         "block_start",
         "first_pos",
-        (
-            F.coalesce(
-                F.sum("n_lines").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            )
+        F.coalesce(
+            F.sum("n_lines").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("lines_before"),
     )
     # One row per file split: tiny next to the lines. It is cached so that
     # the size check and the join share one computation.
-    blocks = broadcast_if_small(blocks.persist())
+    blocks = blocks.persist()
+    if cached is not None:
+        cached.append(blocks)
+    blocks = broadcast_if_small(blocks)
     numbered = located.join(blocks, ["path", "block_start"])
     return numbered.select(
         relative_name(F.col("path"), folder).alias("file_name"),
