@@ -3,8 +3,11 @@
 Degrees are single aggregates over the edge table (partial counts per task,
 so a hub costs one row per task). PageRank iterates joins of ranks with
 weighted edges; edges of a hub source are spread over several buckets so no
-task carries a hub's whole edge list, and ranks are checkpointed every few
-iterations so the plan and lineage stay short.
+task carries a hub's whole edge list. Every few iterations the
+vertex-sized rank sums are written to the checkpoint folder and read back,
+so neither the lineage nor the plan (which Spark renders for every job)
+grows with the iteration count, while the iterations in between run as one
+job.
 """
 
 from __future__ import annotations
@@ -12,11 +15,10 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import checkpoint_dir
+from quarry.operators.sizing import DEFAULT_BROADCAST_ROWS, checkpoint_dir, materialize
 
 DEFAULT_RESET = 0.01
 DEFAULT_ITERATIONS = 20
@@ -115,6 +117,7 @@ def pagerank(
     iterations: int = DEFAULT_ITERATIONS,
     checkpoint_every: int = CHECKPOINT_EVERY,
     targets_per_bucket: int = TARGETS_PER_BUCKET,
+    broadcast_vertices: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fixed-iteration PageRank: ``id, pagerank``.
 
@@ -123,11 +126,19 @@ def pagerank(
     ``u -> v`` (parallel edges and self-loops count; a vertex without
     out-edges passes nothing on). Ranks are finally scaled to sum to the
     number of vertices.
+
+    When the measured vertex count is at most ``broadcast_vertices``, the
+    ranks are broadcast to the edges, which never move; a hub source costs
+    nothing extra. Otherwise ranks are joined to edges by a shuffle on
+    ``(src, bucket)``, where a source with many targets is spread over
+    several buckets and its rank is sent to each of them.
     """
     spark = g.vertices.sparkSession
     checkpoint_dir(spark)
     ids = g.vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    ids = ids.checkpoint(eager=True)
+    ids = materialize(ids)
+    n_vertices = ids.count()
+    small = n_vertices <= broadcast_vertices
 
     kept = _kept_edges(ids, g.edges)
     out = kept.groupBy("src").agg(
@@ -140,28 +151,52 @@ def pagerank(
         F.pmod(F.xxhash64("dst"), F.col("n_buckets").cast("bigint")).cast("int").alias("bucket"),
         "dst",
         (F.col("mult") / F.col("outdeg")).alias("w"),
-    ).repartition("src", "bucket").checkpoint(eager=True)
-    senders = out.select(F.col("src").alias("id"), "n_buckets").checkpoint(eager=True)
-
-    ranks = ids.select("id", F.lit(1.0).alias("r"))
+    )
+    if small:
+        weighted = materialize(weighted)
+    else:
+        weighted = materialize(weighted.repartition("src", "bucket"))
+        senders = materialize(out.select(F.col("src").alias("id"), "n_buckets"))
+
+    # ``sums`` holds sum(r(u) / outdeg(u)) per vertex with in-edges; a vertex
+    # without one has rank ``reset`` after the first iteration, so only
+    # ``sums`` is carried between iterations.
+    sums = None
     for i in range(iterations):
-        sent = ranks.join(senders, "id").select(
-            F.col("id").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1)).alias("bucket"),
-            "r",
-        )
-        contrib = sent.join(weighted, ["src", "bucket"]).groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("r") * F.col("w")).alias("s")
-        )
-        ranks = ids.join(contrib, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")
-        )
-        if (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
-            ranks = ranks.checkpoint(eager=True)
-    ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-    total, n = ranks.agg(F.sum("r"), F.count("*")).first()
-    scale = (n / total) if total else 1.0
-    return ranks.select("id", (F.col("r") * F.lit(scale)).alias("pagerank"))
+        if sums is None:
+            rank_of_src = F.lit(1.0)
+            sent = None
+        else:
+            sent = sums.select(
+                F.col("id").alias("src"),
+                (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("r"),
+            )
+            rank_of_src = F.coalesce(F.col("r"), F.lit(reset))
+        if sent is None:
+            contrib = weighted.select("dst", F.col("w").alias("c"))
+        elif small:
+            contrib = weighted.join(F.broadcast(sent), "src", "left").select(
+                "dst", (rank_of_src * F.col("w")).alias("c"))
+        else:
+            fanned = senders.join(sent.withColumnRenamed("src", "id"), "id", "left").select(
+                F.col("id").alias("src"),
+                F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1)).alias("bucket"),
+                "r",
+            )
+            contrib = weighted.join(fanned, ["src", "bucket"]).select(
+                "dst", (rank_of_src * F.col("w")).alias("c"))
+        sums = contrib.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("s"))
+        if (i + 1) % checkpoint_every == 0:
+            sums = materialize(sums, "pagerank-sums")
+    if sums is None:
+        return ids.select("id", F.lit(1.0).alias("pagerank"))
+    # Vertices without in-edges hold ``reset``, so the rank total follows
+    # from the sums alone.
+    sum_s = sums.agg(F.sum("s")).first()[0] or 0.0
+    total = reset * n_vertices + (1.0 - reset) * sum_s
+    scale = (n_vertices / total) if total else 1.0
+    rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))
+    return ids.join(sums, "id", "left").select("id", (rank * F.lit(scale)).alias("pagerank"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a parquet table in the checkpoint folder and read it back.
+
+    For an intermediate table that several branches of a plan, or several
+    iterations, read: it is computed once by a single job, its plan is cut
+    to a file scan, and a lost executor re-reads the files instead of
+    recomputing the lineage.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

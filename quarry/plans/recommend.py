@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from quarry.operators import similarity as sim
+from quarry.operators.sizing import materialize
 from quarry.plans.ratings import (
     MOVIE_PARSE_SQL,
     RATING_PARSE_SQL,
     movies_from_folder,
     parsed_movies,
-    rating_matrix,
+    rating_matrix as _rating_matrix,
     ratings_from_folder,
 )
 from quarry.sources import exports
 
+def rating_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The rating matrix, materialized once: every stage of the chain reads it."""
+    return materialize(_rating_matrix(spark, root))
+
+
 MIN_COMMON = 10
 NEIGHBORS = 200
 RESULTS = 30
@@ -134,7 +140,7 @@ def run_movie_recommendations(
     try:
         exports.rejects(ratings).write.mode("overwrite").parquet(f"{quarantine}/ratings")
         exports.rejects(movies).write.mode("overwrite").parquet(f"{quarantine}/movies")
-        r = sim.mean_ratings(exports.good(ratings, exports.RATING_COLUMNS))
+        r = materialize(sim.mean_ratings(exports.good(ratings, exports.RATING_COLUMNS)))
         recs = sim.recommend(r, exports.good(movies, exports.MOVIE_COLUMNS),
                              min_common=min_common, k=k, n=n, exclude_seen=exclude_seen)
         recs.write.mode("overwrite").parquet(output)
