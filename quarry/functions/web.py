@@ -30,9 +30,8 @@ def webkit_timestamp(micros: Column) -> Column:
     Computed as an offset from ``1601-01-01 00:00:00`` so the session time
     zone plays no part.
     """
-    return F.timestamp_add(
-        "SECOND", webkit_seconds(micros), F.lit(WEBKIT_EPOCH).cast("timestamp_ntz")
-    )
+    epoch = F.lit(WEBKIT_EPOCH.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", webkit_seconds(micros), epoch)
 
 
 def webkit_micros(moment: dt.datetime) -> int:
