@@ -59,6 +59,14 @@ def weekly_counts(v: DataFrame, u: DataFrame, start: dt.datetime, end: dt.dateti
     return domain_counts(visits_per_url(in_range, extra), u, extra)
 
 
+def daily_counts_from(v: DataFrame, u: DataFrame) -> DataFrame:
+    """``day, domain, visits``: distinct visits per UTC day and domain."""
+    dated = v.withColumn("day", F.to_date(webkit_timestamp(F.col("visit_time"))))
+    return domain_counts(visits_per_url(dated, ("day",)), u, ("day",)).select(
+        "day", "domain", "visits"
+    )
+
+
 def _domain_order():
     return [F.col("visits").desc(), F.col("domain").desc_nulls_last()]
 
@@ -105,12 +113,7 @@ def weekly_top_domains(spark: SparkSession, root: str, start: dt.datetime = WEEK
 
 def daily_domain_visits(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visits per UTC day and domain over the whole history."""
-    v = visits(spark, root).withColumn(
-        "day", F.to_date(webkit_timestamp(F.col("visit_time")))
-    )
-    return domain_counts(visits_per_url(v, ("day",)), urls(spark, root), ("day",)).select(
-        "day", "domain", "visits"
-    )
+    return daily_counts_from(visits(spark, root), urls(spark, root))
 
 
 def top_domains_per_profile(spark: SparkSession, root: str) -> DataFrame:
