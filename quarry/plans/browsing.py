@@ -139,7 +139,7 @@ def approx_domain_visitors(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("domain", F.hll_sketch_estimate("sketch").cast("double").alias("profiles"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 
 _WEEK = "visit_time >= 13228617600000000 AND visit_time < 13229222400000000"
 _DOMAIN = ("CASE WHEN url IS NULL OR instr(url, '//') = 0 THEN NULL ELSE "

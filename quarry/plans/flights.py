@@ -117,7 +117,7 @@ def run_delay_regression(spark: SparkSession, root: str, model_path: str, predic
     return regression.metrics(spark.read.parquet(predictions_path))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 
 def _ts(d: str, t: str) -> str:
     return (f"TRY_CAST(make_timestamp(2000 + CAST(split_part({d}, '/', 3) AS INTEGER), "

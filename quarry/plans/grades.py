@@ -80,7 +80,7 @@ def run_grade_report(spark: SparkSession, folder: str, output: str, quarantine:
         parsed.unpersist()
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 
 _DEC = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 _WS = r"'^\s+|\s+$'"

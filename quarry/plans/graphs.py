@@ -109,7 +109,7 @@ def run_social_graph_report(spark: SparkSession, root: str, output: str) -> int:
     return count_follow_edges(spark, root).first()["n"]
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 
 ROUTE_IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM routes GROUP BY dst"
 ROUTE_OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM routes GROUP BY src"

@@ -122,7 +122,7 @@ def user_history(spark: SparkSession, root: str) -> DataFrame:
     return _user_history(rating_matrix(spark, root))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 # DuckDB statements over the same tables, registered as views by name.
 
 _TRIM = "' ' || chr(9) || chr(13)"

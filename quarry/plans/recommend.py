@@ -149,7 +149,7 @@ def run_movie_recommendations(
         movies.unpersist()
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 
 _PAIRS_SQL = """
 co AS (

@@ -84,7 +84,7 @@ def run_top_words(spark: SparkSession, folder: str, output: str, k: int = TOP_WO
     top_words(lines, k, min_chars_exclusive).write.mode("overwrite").parquet(output)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------- SQL of each result
 
 TOKENS_SQL = """
 pieces AS (
