@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import DEFAULT_BROADCAST_ROWS, checkpoint_dir, materialize
+from quarry.operators.sizing import bucketed_table, DEFAULT_BROADCAST_ROWS, checkpoint_dir, materialize
 
 DEFAULT_RESET = 0.01
 DEFAULT_ITERATIONS = 20
@@ -155,8 +155,11 @@ def pagerank(
     if small:
         weighted = materialize(weighted)
     else:
-        weighted = materialize(weighted.repartition("src", "bucket"))
-        senders = materialize(out.select(F.col("src").alias("id"), "n_buckets"))
+        # Bucketed on the join key, so the edges stay in place across
+        # iterations and only the vertex-sized rank table is shuffled.
+        weighted = bucketed_table(weighted, ["src", "bucket"], "pagerank-edges")
+        senders = bucketed_table(out.select(F.col("src").alias("id"), "n_buckets"), ["id"],
+                                 "pagerank-senders")
 
     # ``sums`` holds sum(r(u) / outdeg(u)) per vertex with in-edges; a vertex
     # without one has rank ``reset`` after the first iteration, so only

@@ -50,3 +50,21 @@ def test_graph_checks_columns(spark):
     e = spark.createDataFrame([("a", "b")], "src string, dst string")
     with pytest.raises(ValueError):
         gr.PropertyGraph(v, e)
+
+
+def test_shuffle_path_keeps_edges_in_place_and_matches(spark):
+    import os
+
+    from quarry.plans.graphs import social_graph
+    from tests.conftest import data_root
+
+    g = social_graph(spark, os.path.join(data_root(), "sf0.001"))
+    small = {r.id: r.pagerank for r in gr.pagerank(g).collect()}
+    large_df = gr.pagerank(g, broadcast_vertices=0, targets_per_bucket=3, iterations=7,
+                           checkpoint_every=100)
+    large7 = {r.id: r.pagerank for r in large_df.collect()}
+    small7 = {r.id: r.pagerank for r in gr.pagerank(g, iterations=7).collect()}
+    assert large7.keys() == small7.keys() == small.keys()
+    assert max(abs(large7[k] - small7[k]) for k in small7) < 1e-9
+    plan = large_df._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
