@@ -5,6 +5,8 @@ one-hot encoded with the last category as the reference level, and fitted
 by ``LinearRegression`` with an intercept and no regularisation. With one
 indicator per category the fitted value of a category is its mean training
 label. Rows whose category never occurs in training are skipped at scoring.
+The solver is chosen by MLlib: the exact normal equations up to 4096
+categories (one pass over the rows), L-BFGS above that.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_hot_pipeline(category: str, label: str) -> Pipeline:
+def one_hot_pipeline(category: str, label: str, weight: str | None = None) -> Pipeline:
     indexer = StringIndexer(
         inputCol=category, outputCol=f"{category}_index_d",
         stringOrderType="alphabetAsc", handleInvalid="skip",
@@ -26,13 +28,26 @@ def one_hot_pipeline(category: str, label: str) -> Pipeline:
     )
     lr = LinearRegression(
         featuresCol="features", labelCol=label, predictionCol="prediction",
-        fitIntercept=True, regParam=0.0, elasticNetParam=0.0, solver="normal",
+        fitIntercept=True, regParam=0.0, elasticNetParam=0.0, solver="auto",
     )
+    if weight is not None:
+        lr.setWeightCol(weight)
     return Pipeline(stages=[indexer, encoder, lr])
 
 
 def fit(train: DataFrame, category: str, label: str) -> PipelineModel:
-    return one_hot_pipeline(category, label).fit(train)
+    """Fit on one row per category: its mean label, weighted by its row count.
+
+    For a one-hot design the normal equations hold only per-category row
+    counts and label sums, so this weighted fit is the same least-squares
+    model as a fit on every row. The rows are reduced by an aggregate that
+    combines partial sums in every task, and the solver then reads one row
+    per category instead of the whole table.
+    """
+    per_category = train.groupBy(category).agg(
+        F.avg(label).alias(label), F.count("*").cast("double").alias("_rows")
+    )
+    return one_hot_pipeline(category, label, "_rows").fit(per_category)
 
 
 def category_index(model: PipelineModel, rows: DataFrame, category: str, index_col: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import md5_bucket
 from quarry.functions.schedule import minutes_between, schedule_date, schedule_timestamp
 from quarry.operators import regression
+from quarry.operators.sizing import materialize
 from quarry.sources.tables import table
 
 TRAIN_BUCKETS = 70
@@ -37,9 +38,15 @@ def split(rows: DataFrame) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Completed flights with label = delay in minutes and the split flag."""
+    """Completed flights with label = delay in minutes and the split flag.
+
+    Written once as a table: fitting reads the rows several times (category
+    index, solver, scoring), and each read would otherwise repeat the
+    de-duplication shuffle and the timestamp parsing.
+    """
     t = schedule_times(flights(spark, root)).where(F.col("delay").isNotNull())
-    return split(t.select("row_id", "flight_no", F.col("delay").cast("double").alias("label")))
+    rows = split(t.select("row_id", "flight_no", F.col("delay").cast("double").alias("label")))
+    return materialize(rows, "model-rows")
 
 
 def fit_delay_model(rows: DataFrame) -> PipelineModel:
