@@ -46,3 +46,22 @@ def test_metrics_example(spark):
     m = regression.metrics(p).first()
     assert m.n_test == 3
     assert round(m.mae, 6) == 0.666667 and round(m.rmse, 6) == 0.816497 and round(m.r2, 6) == 0.666667
+
+
+def test_coefficients_give_each_flight_its_mean_training_delay(spark):
+    import os
+
+    from quarry.plans import flights
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), "sf0.001")
+    rows = flights.model_rows(spark, root).where("is_train").toPandas()
+    means = rows.groupby("flight_no")["label"].mean()
+    coef = flights.delay_model_coefficients(spark, root).toPandas()
+    intercept = coef[coef.flight_no.isna()].coefficient.iloc[0]
+    fitted = coef[coef.flight_no.notna()].set_index("flight_no")
+    assert sorted(fitted.index) == sorted(means.index)
+    assert sorted(fitted.flight_index) == list(range(len(fitted)))
+    assert fitted.loc[max(fitted.index)].coefficient == 0.0  # the last flight number is the base level
+    for flight, mean in means.items():
+        assert abs(intercept + fitted.loc[flight].coefficient - mean) < 1e-6
