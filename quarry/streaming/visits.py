@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.web import webkit_timestamp
+from quarry.operators.sizing import broadcast_if_small
 from quarry.plans.browsing import domains
 from quarry.streaming.batches import read_batches, write_batch
 
@@ -42,11 +43,13 @@ def start_daily_domain_visits(
             "visit_id", "url_id", F.to_date(webkit_timestamp(F.col("visit_time"))).alias("day")
         ).dropDuplicates(["visit_id"]).persist()
         try:
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
             seen = read_batches(spark, ledger, "visit_id bigint, url_id bigint, day date, batch_id int")
-            if days and "batch_id" in seen.columns:
-                seen = seen.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-                new = rows.join(seen.select("visit_id"), "visit_id", "left_anti")
+            if "batch_id" in seen.columns:
+                # Only the ledger days this batch touches; the ledger is
+                # partitioned by day, so the day join can prune its folders.
+                days = broadcast_if_small(rows.select("day").distinct())
+                seen = seen.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
+                new = rows.join(seen.select("visit_id", "day"), ["visit_id", "day"], "left_anti")
             else:
                 new = rows
             new = new.persist()
