@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sizing import broadcast_if_small
+
 
 def one_hot_pipeline(category: str, label: str, weight: str | None = None) -> Pipeline:
     indexer = StringIndexer(
@@ -53,15 +55,15 @@ def fit(train: DataFrame, category: str, label: str) -> PipelineModel:
 def category_index(model: PipelineModel, rows: DataFrame, category: str, index_col: str) -> DataFrame:
     """Add ``index_col``: the category's 0-based training position, null when unseen.
 
-    The fitted label list holds one entry per training category, so it is
-    joined as a broadcast table of that size.
+    The fitted label list holds one entry per training category; it is
+    broadcast when its measured size allows.
     """
     labels = model.stages[0].labelsArray[0]
     spark = rows.sparkSession
     index = spark.createDataFrame(
         [(lab, i) for i, lab in enumerate(labels)], f"{category} string, {index_col} int"
     )
-    return rows.join(F.broadcast(index), category, "left")
+    return rows.join(broadcast_if_small(index), category, "left")
 
 
 def coefficients(model: PipelineModel, category: str) -> list[tuple[str | None, int | None, float]]:
