@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_if_small, materialize
 from quarry.operators.skew import DEFAULT_ROWS_PER_BUCKET, salted_join, self_pairs
 
 # Scale of the integer neighbour weight: weight = floor(similarity * 1e9 + 0.5).
@@ -187,7 +187,9 @@ def recommend(
         sym = symmetrize(user_cosine(pruned, rows_per_bucket))
     else:
         sym = similarities_for_users(pruned, users, rows_per_bucket)
-    neighbors = top_neighbors(sym, min_common, k)
+    # Stored once: the neighbour join measures it before it runs, and a
+    # stored table keeps that from recomputing the pair similarities.
+    neighbors = materialize(top_neighbors(sym, min_common, k), "neighbors")
     pred = predict_ratings(neighbor_ratings(neighbors, r, rows_per_bucket))
     if exclude_seen:
         pred = exclude_rated(pred, r)

@@ -11,18 +11,34 @@ The per-key bucket counts come from an aggregate with one row per hot key.
 A key is hot only when it has more than ``rows_per_bucket`` rows, so that
 table has at most ``total_rows / rows_per_bucket`` rows; it is broadcast
 only after its size is measured.
+
+Both joins emit many more rows than they read, while adaptive execution
+sizes shuffle partitions by the bytes they read, so it would pack a large
+output into a few tasks. One statistics job over the per-key counts gives
+the exact output row count of the join (and the number of hot keys), and
+both sides are repartitioned into enough tasks for ``rows_per_task``
+output rows each; an explicit partition count is kept as it is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 DEFAULT_ROWS_PER_BUCKET = 20_000
+# Output rows per task of a join that multiplies its input.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_bucket: int) -> DataFrame:
+    return counts.where(F.col("_n") > rows_per_bucket).select(
+        *keys, F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int").alias("n_buckets")
+    )
 
 
 def hot_key_buckets(
@@ -30,10 +46,22 @@ def hot_key_buckets(
 ) -> DataFrame:
     """``keys`` plus ``n_buckets`` for every key with more than ``rows_per_bucket`` rows."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = counts.where(F.col("_n") > rows_per_bucket).select(
-        *keys, F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int").alias("n_buckets")
-    )
-    return broadcast_if_small(hot)
+    return broadcast_if_small(_hot_keys(counts, keys, rows_per_bucket))
+
+
+def _is_hot(rows_per_bucket: int) -> Column:
+    return F.when(F.col("_n") > rows_per_bucket, 1).otherwise(0)
+
+
+def _hint_hot(hot: DataFrame, n_hot: int | None) -> DataFrame:
+    """Broadcast the hot-key table when its measured row count allows."""
+    return F.broadcast(hot) if (n_hot or 0) <= DEFAULT_BROADCAST_ROWS else hot
+
+
+def output_tasks(spark, output_rows: float | None, rows_per_task: int) -> int:
+    """Tasks for a join emitting ``output_rows``: at least the shuffle partition count."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, math.ceil((output_rows or 0) / rows_per_task))
 
 
 def with_buckets(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,6 +80,7 @@ def self_pairs(
     member: str,
     payload: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Every unordered pair of rows sharing ``key``, each pair once.
 
@@ -66,7 +95,13 @@ def self_pairs(
     each key's rows are copied ``b + 1`` times and every pair meets in
     exactly one group.
     """
-    hot = hot_key_buckets(df, [key], rows_per_bucket)
+    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
+    stats = counts.agg(
+        F.sum(_is_hot(rows_per_bucket)).alias("hot"),
+        F.sum(F.col("_n") * (F.col("_n") - 1) / 2).alias("pairs"),
+    ).first()
+    hot = _hint_hot(_hot_keys(counts, [key], rows_per_bucket), stats["hot"])
+    tasks = output_tasks(df.sparkSession, stats["pairs"], rows_per_task)
     rows = with_buckets(df.select(key, member, *payload), hot, [key])
     rows = rows.withColumn("_bucket", _bucket_of(F.col(member), F.col("n_buckets")))
     first = rows.select(
@@ -87,7 +122,9 @@ def self_pairs(
     cond = F.when(same_bucket, F.col("_m1") < F.col("_m2")).otherwise(
         F.col("_m1") != F.col("_m2")
     )
-    joined = first.join(second, [key, "_p", "_q"]).where(cond)
+    group = [key, "_p", "_q"]
+    joined = first.repartition(tasks, *group).join(second.repartition(tasks, *group), group)
+    joined = joined.where(cond)
     one_first = F.col("_m1") < F.col("_m2")
     out = [
         F.col(key),
@@ -106,14 +143,25 @@ def salted_join(
     key: str,
     right_spread: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that splits keys hot on the right side.
 
     Right rows of a hot key are spread over buckets by a hash of
     ``right_spread``; left rows of that key are copied once per bucket. Each
     task then pairs the left rows of a key with one bucket of its right rows.
+    The output has ``sum(left_k * right_k)`` rows over keys ``k``; the task
+    count follows from it. Both sides are read once for that count, so an
+    expensive side is best passed as a stored table.
     """
-    hot = hot_key_buckets(right, [key], rows_per_bucket)
+    counts = right.groupBy(key).agg(F.count("*").alias("_n"))
+    left_counts = left.groupBy(key).agg(F.count("*").alias("_l"))
+    stats = counts.join(left_counts, key, "left").agg(
+        F.sum(_is_hot(rows_per_bucket)).alias("hot"),
+        F.sum(F.col("_n") * F.coalesce(F.col("_l"), F.lit(0))).alias("rows"),
+    ).first()
+    hot = _hint_hot(_hot_keys(counts, [key], rows_per_bucket), stats["hot"])
+    tasks = output_tasks(right.sparkSession, stats["rows"], rows_per_task)
     r = with_buckets(right, hot, [key])
     r = r.withColumn("_bucket", _bucket_of(F.col(right_spread), F.col("n_buckets"))).drop(
         "n_buckets"
@@ -122,4 +170,5 @@ def salted_join(
     l = l.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1))).drop(
         "n_buckets"
     )
-    return l.join(r, [key, "_bucket"]).drop("_bucket")
+    group = [key, "_bucket"]
+    return l.repartition(tasks, *group).join(r.repartition(tasks, *group), group).drop("_bucket")

@@ -121,3 +121,23 @@ def test_duplicate_ratings_are_averaged(spark):
 def test_user_history_aligned(spark):
     h = sim.user_history(ratings_df(spark, [(1, 30, 2.0), (1, 10, 4.0), (2, 5, 1.0)])).where("user_id = 1").first()
     assert h.movie_ids == [10, 30] and h.ratings == [4.0, 2.0] and h.n_movies == 2
+
+
+def test_expanding_joins_get_tasks_for_their_output(spark):
+    import re
+
+    df = spark.createDataFrame([(1, u, u) for u in range(40)] + [(2, u, u) for u in range(3)],
+                               "k bigint, m bigint, p bigint")
+    pairs = self_pairs(df, "k", "m", ["p"], rows_per_bucket=5, rows_per_task=10)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    counts = {int(n) for n in re.findall(r"hashpartitioning\(k#\d+L?, _p#\d+, _q#\d+, (\d+)\)", plan)}
+    assert counts == {(40 * 39 // 2 + 3 + 9) // 10}  # ceil(783 / 10) tasks on both sides
+    assert pairs.count() == 40 * 39 // 2 + 3
+
+    left = spark.createDataFrame([(k, i) for k in (1, 2) for i in range(4)], "k bigint, a bigint")
+    right = spark.createDataFrame([(1, j) for j in range(50)] + [(2, 0)], "k bigint, b bigint")
+    joined = salted_join(left, right, "k", "b", rows_per_bucket=6, rows_per_task=7)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    counts = {int(n) for n in re.findall(r"hashpartitioning\(k#\d+L?, _bucket#\d+, (\d+)\)", plan)}
+    assert counts == {(4 * 51 + 6) // 7}  # ceil(204 / 7)
+    assert joined.count() == 4 * 51
