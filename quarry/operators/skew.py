@@ -3,9 +3,11 @@
 Adaptive query execution splits oversized shuffle partitions, but it judges
 partitions by input bytes. A self-join on a popular key emits the square of
 its rows from a small input, so the split has to be decided from row counts.
-Hot keys are spread over ``b`` buckets by a hash of another column; the join
-then runs over bucket pairs, so no task handles more than
-``rows_per_bucket`` rows of either side of any key.
+Hot keys are spread over buckets by a hash of other columns; the join then
+runs over bucket pairs, so no task handles more than ``bucket_rows`` rows of
+either side of any key, where ``bucket_rows`` is at most
+``sqrt(rows_per_task)``: one bucket pair then emits at most
+``rows_per_task`` rows.
 
 The per-key bucket counts come from an aggregate with one row per hot key.
 A key is hot only when it has more than ``rows_per_bucket`` rows, so that
@@ -49,6 +51,11 @@ def hot_key_buckets(
     return broadcast_if_small(_hot_keys(counts, keys, rows_per_bucket))
 
 
+def bucket_rows(rows_per_bucket: int, rows_per_task: int) -> int:
+    """Rows per bucket: small enough that a bucket pair emits at most ``rows_per_task`` rows."""
+    return max(1, min(rows_per_bucket, math.isqrt(rows_per_task)))
+
+
 def _is_hot(rows_per_bucket: int) -> Column:
     return F.when(F.col("_n") > rows_per_bucket, 1).otherwise(0)
 
@@ -88,19 +95,21 @@ def self_pairs(
     ``key``, ``<member>_a < <member>_b`` and each payload column with suffixes
     ``_a`` and ``_b`` taken from the matching side.
 
-    A key with ``n`` rows is split into ``b = ceil(n / rows_per_bucket)``
-    buckets by a hash of ``member``; bucket pair ``(p, q)`` with ``p <= q``
+    A key with ``n`` rows is split into ``b = ceil(n / size)`` buckets by a
+    hash of ``member``, with ``size = min(rows_per_bucket,
+    sqrt(rows_per_task))``; bucket pair ``(p, q)`` with ``p <= q``
     is one join group. A row of bucket ``i`` is copied to the groups
     ``(i, i..b-1)`` as the first side and ``(0..i, i)`` as the second, so
     each key's rows are copied ``b + 1`` times and every pair meets in
     exactly one group.
     """
+    size = bucket_rows(rows_per_bucket, rows_per_task)
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
     stats = counts.agg(
-        F.sum(_is_hot(rows_per_bucket)).alias("hot"),
+        F.sum(_is_hot(size)).alias("hot"),
         F.sum(F.col("_n") * (F.col("_n") - 1) / 2).alias("pairs"),
     ).first()
-    hot = _hint_hot(_hot_keys(counts, [key], rows_per_bucket), stats["hot"])
+    hot = _hint_hot(_hot_keys(counts, [key], size), stats["hot"])
     tasks = output_tasks(df.sparkSession, stats["pairs"], rows_per_task)
     rows = with_buckets(df.select(key, member, *payload), hot, [key])
     rows = rows.withColumn("_bucket", _bucket_of(F.col(member), F.col("n_buckets")))
@@ -145,30 +154,54 @@ def salted_join(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that splits keys hot on the right side.
-
-    Right rows of a hot key are spread over buckets by a hash of
-    ``right_spread``; left rows of that key are copied once per bucket. Each
-    task then pairs the left rows of a key with one bucket of its right rows.
-    The output has ``sum(left_k * right_k)`` rows over keys ``k``; the task
-    count follows from it. Both sides are read once for that count, so an
+    """Inner equi-join on ``key`` that splits keys hot on either side.
+
+    A key with ``l`` left and ``r`` right rows gets a grid of
+    ``ceil(l / size) x ceil(r / size)`` cells, ``size`` as in
+    ``bucket_rows``. Left rows are spread over the grid rows by a hash of the
+    whole row and copied to every cell of their grid row; right rows are
+    spread over the grid columns by a hash of ``right_spread`` and copied to
+    every cell of their column. Each left-right pair of the key meets in
+    exactly one cell, and a cell emits at most ``size * size`` rows. The
+    hashes are deterministic, so a recomputed task rebuilds the same cells.
+
+    The output has ``sum(l_k * r_k)`` rows over keys ``k``; the task count
+    follows from it. Both sides are read once for those counts, so an
     expensive side is best passed as a stored table.
     """
-    counts = right.groupBy(key).agg(F.count("*").alias("_n"))
-    left_counts = left.groupBy(key).agg(F.count("*").alias("_l"))
-    stats = counts.join(left_counts, key, "left").agg(
-        F.sum(_is_hot(rows_per_bucket)).alias("hot"),
-        F.sum(F.col("_n") * F.coalesce(F.col("_l"), F.lit(0))).alias("rows"),
+    size = bucket_rows(rows_per_bucket, rows_per_task)
+    r_counts = right.groupBy(key).agg(F.count("*").alias("_r"))
+    l_counts = left.groupBy(key).agg(F.count("*").alias("_l"))
+    per_key = r_counts.join(l_counts, key).select(
+        key,
+        F.ceil(F.col("_l") / F.lit(size)).cast("int").alias("_bl"),
+        F.ceil(F.col("_r") / F.lit(size)).cast("int").alias("_br"),
+        (F.col("_l") * F.col("_r")).alias("_rows"),
+    )
+    split = (F.col("_bl") > 1) | (F.col("_br") > 1)
+    stats = per_key.agg(
+        F.sum(F.when(split, 1).otherwise(0)).alias("hot"),
+        F.sum("_rows").alias("rows"),
     ).first()
-    hot = _hint_hot(_hot_keys(counts, [key], rows_per_bucket), stats["hot"])
+    grid = _hint_hot(per_key.where(split).select(key, "_bl", "_br"), stats["hot"])
     tasks = output_tasks(right.sparkSession, stats["rows"], rows_per_task)
-    r = with_buckets(right, hot, [key])
-    r = r.withColumn("_bucket", _bucket_of(F.col(right_spread), F.col("n_buckets"))).drop(
-        "n_buckets"
+
+    def with_grid(df: DataFrame) -> DataFrame:
+        joined = df.join(grid, key, "left")
+        return joined.withColumn("_bl", F.coalesce(F.col("_bl"), F.lit(1))).withColumn(
+            "_br", F.coalesce(F.col("_br"), F.lit(1)))
+
+    l_cols = left.columns
+    l = with_grid(left).select(
+        *l_cols,
+        _bucket_of(F.xxhash64(*[F.col(c) for c in l_cols]), F.col("_bl")).alias("_i"),
+        F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_j"),
     )
-    l = with_buckets(left, hot, [key])
-    l = l.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1))).drop(
-        "n_buckets"
+    r = with_grid(right).select(
+        *right.columns,
+        F.explode(F.sequence(F.lit(0), F.col("_bl") - 1)).alias("_i"),
+        _bucket_of(F.col(right_spread), F.col("_br")).alias("_j"),
     )
-    group = [key, "_bucket"]
-    return l.repartition(tasks, *group).join(r.repartition(tasks, *group), group).drop("_bucket")
+    group = [key, "_i", "_j"]
+    joined = l.repartition(tasks, *group).join(r.repartition(tasks, *group), group)
+    return joined.drop("_i", "_j")

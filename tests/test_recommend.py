@@ -138,6 +138,17 @@ def test_expanding_joins_get_tasks_for_their_output(spark):
     right = spark.createDataFrame([(1, j) for j in range(50)] + [(2, 0)], "k bigint, b bigint")
     joined = salted_join(left, right, "k", "b", rows_per_bucket=6, rows_per_task=7)
     plan = joined._jdf.queryExecution().executedPlan().toString()
-    counts = {int(n) for n in re.findall(r"hashpartitioning\(k#\d+L?, _bucket#\d+, (\d+)\)", plan)}
+    counts = {int(n) for n in re.findall(r"hashpartitioning\(k#\d+L?, _i#\d+, _j#\d+, (\d+)\)", plan)}
     assert counts == {(4 * 51 + 6) // 7}  # ceil(204 / 7)
     assert joined.count() == 4 * 51
+
+
+def test_salted_join_splits_keys_hot_on_both_sides(spark):
+    # Key 1 is hot on the left (a neighbour listed by many users) and on the right.
+    left = spark.createDataFrame([(1, i) for i in range(30)] + [(2, 0), (2, 0), (4, 5)],
+                                 "k bigint, a bigint")
+    right = spark.createDataFrame([(1, j) for j in range(12)] + [(2, 7), (3, 1)], "k bigint, b bigint")
+    salted = salted_join(left, right, "k", "b", rows_per_bucket=4, rows_per_task=16)
+    got = sorted(map(tuple, salted.select("k", "a", "b").collect()))
+    want = sorted(map(tuple, left.join(right, "k").select("k", "a", "b").collect()))
+    assert got == want and len(got) == 30 * 12 + 2
