@@ -24,6 +24,7 @@ from quarry.plans.ratings import (
 )
 from quarry.sources import exports
 
+
 def rating_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The rating matrix, materialized once: every stage of the chain reads it."""
     return materialize(_rating_matrix(spark, root))

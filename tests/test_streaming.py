@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from quarry.operators import similarity as sim
 from quarry.plans.browsing import daily_counts_from
 from quarry.plans.words import count_words
