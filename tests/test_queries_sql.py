@@ -90,3 +90,19 @@ def _folders():
 def test_query_equals_sql(spark, query, sql, root):
     got, want, diff = compare(query(spark, root), root, sql)
     assert not diff, (len(got), len(want), list(diff.items())[:5])
+
+
+@pytest.mark.parametrize("query,sql", [
+    (recommend.movie_recommendations, recommend.MOVIE_RECOMMENDATIONS_SQL),
+    (graphs.member_pagerank, graphs.MEMBER_PAGERANK_SQL),
+    (flights.delay_predictions, flights.DELAY_PREDICTIONS_SQL),
+], ids=["movie_recommendations", "member_pagerank", "delay_predictions"])
+def test_same_result_without_adaptive_execution(spark, query, sql):
+    root = os.path.join(data_root(), "sf0.001")
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got, want, diff = compare(query(spark, root), root, sql)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert not diff, (len(got), len(want), list(diff.items())[:5])
