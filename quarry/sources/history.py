@@ -5,7 +5,8 @@ each task deserialises its files into in-memory SQLite databases and streams
 out Arrow batches, so no file passes through the Spark driver. Each file's
 visits are joined to its own URL rows inside that file, as its ``url``
 column refers to that file's ``urls.id``. A file must fit in one task's
-memory (the binary source limits files to 2 GB).
+memory (the binary source limits files to 2 GB). Files saved in
+write-ahead-log mode are read from their main file.
 """
 
 from __future__ import annotations
@@ -49,9 +50,16 @@ def read_history_files(spark: SparkSession, folder: str, glob: str = "*.sqlite")
             names = batch.column("source_file").to_pylist()
             contents = batch.column("content")
             for i, name in enumerate(names):
+                data = contents[i].as_py()
+                # Bytes 18 and 19 of the header are the write and read format
+                # versions, 2 for write-ahead-log mode, which an in-memory
+                # database cannot open; 1 (rollback journal) reads the same
+                # pages. Changes still in a separate -wal file are not seen.
+                if data[18:20] == b"\x02\x02":
+                    data = data[:18] + b"\x01\x01" + data[20:]
                 con = sqlite3.connect(":memory:")
                 try:
-                    con.deserialize(contents[i].as_py())
+                    con.deserialize(data)
                     cur = con.execute(query)
                     while True:
                         rows = cur.fetchmany(batch_rows)

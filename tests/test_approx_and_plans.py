@@ -86,6 +86,17 @@ def test_history_folder_joins_within_each_file(spark, tmp_path):
                     (8, 1, 1, "https://b.com/", 400)]
 
 
+def test_history_file_in_wal_mode(spark, tmp_path):
+    path = tmp_path / "9.sqlite"
+    _history_file(path, [(1, 1, 100)], [(1, "https://c.com/")])
+    con = sqlite3.connect(path)
+    assert con.execute("PRAGMA journal_mode=WAL").fetchone()[0] == "wal"
+    con.close()
+    assert path.read_bytes()[18:20] == b"\x02\x02"
+    rows = [tuple(r) for r in history_visit_urls(spark, str(tmp_path)).collect()]
+    assert rows == [(9, 1, 1, "https://c.com/", 100)]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
