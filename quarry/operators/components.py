@@ -32,10 +32,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Null endpoints are ignored. A vertex whose only edges are loops is its own
     component.
     """
-    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().distinct()
+    known = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().distinct(), "edges")
     vertices = known.select(F.col("a").alias("id")).union(known.select("b")).distinct()
-    links = materialize(known.where("a <> b").select(
-        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "component-links")
+    links = known.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     for _ in range(MAX_ROUNDS):
         # Done when every vertex has one smaller neighbour and none of these has one itself.
         pointing = links.groupBy("u").agg(F.count("*").alias("n"))
