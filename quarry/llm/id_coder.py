@@ -15,43 +15,57 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 2048
-WHOLE = 1 << 16  # probabilities are counted in parts of this
+PART = 15
+WHOLE = 1 << PART  # probabilities are counted in parts of this
+FLOOR = 32
 LOW_32 = (1 << 32) - 1
 SLOTS_1, SLOTS_2 = 1024, 2048
 CLASSES = 17  # ids by bit length
+REFRESH = 16  # ids after which the shares of the classes are computed anew
 
 
 class _Model:
     """Predictions of every lane."""
 
     def __init__(self, lanes: int) -> None:
-        self.lane = np.arange(lanes)
-        self.seen = (np.zeros(lanes * SLOTS_1, np.int64), np.zeros(lanes * SLOTS_2, np.int64))
-        start = np.array([64, 8000, 20000, 32000, 42000, 50000, 55000, 60000])
+        self.lane = np.arange(lanes, dtype=np.int32)
+        self.seen = (np.zeros(lanes * SLOTS_1, np.int32), np.zeros(lanes * SLOTS_2, np.int32))
+        start = np.array([FLOOR, 4000, 10000, 16000, 21000, 25000, 27500, 30000], np.int32)
         self.trust = (np.tile(start, lanes), np.tile(start, lanes))
-        self.sizes = np.full((lanes, CLASSES), 16)
-        self.last = np.zeros((2, lanes), np.int64)
+        self.sizes = np.full((lanes, CLASSES), 16, np.int32)
+        self.ends = np.zeros((lanes, CLASSES + 1), np.int32)
+        self.last = np.zeros((2, lanes), np.int32)
+
+    def refresh(self) -> None:
+        """Shares of the id sizes, from how often each occurred so far."""
+        total = self.sizes.sum(1, keepdims=True)
+        self.ends[:, 1:] = np.cumsum(self.sizes, 1) * (WHOLE // total)
+        self.ends[:, -1] = WHOLE
+        full = total[:, 0] > 2000
+        self.sizes[full] = (self.sizes[full] >> 1) + 1
 
     def predict(self, n: int) -> tuple[np.ndarray, ...]:
         """Predicted ids of order 2 and 1 and the shares of both, for the first ``n`` lanes."""
         a, b, lane = self.last[0, :n], self.last[1, :n], self.lane[:n]
-        self.slot = (lane * SLOTS_1 + (a * 40503 >> 6) % SLOTS_1, lane * SLOTS_2 + (a * 40503 + b * 30011 >> 5) % SLOTS_2)
+        mixed = a * 20011
+        self.slot = (lane * SLOTS_1 + (mixed >> 6 & SLOTS_1 - 1), lane * SLOTS_2 + (mixed + b * 12007 >> 5 & SLOTS_2 - 1))
         self.held = tuple(seen[slot] for seen, slot in zip(self.seen, self.slot, strict=True))
         self.state = tuple(lane * 8 + (held & 7) for held in self.held)
         p1, p2 = (trust[state] for trust, state in zip(self.trust, self.state, strict=True))
-        g1, g2 = self.held[0] >> 3, self.held[1] >> 3
+        self.shares = p1, p2
+        self.guess = g1, g2 = self.held[0] >> 3, self.held[1] >> 3
         same = g1 == g2
-        f2 = np.minimum(np.where(same, p2 + ((WHOLE - p2) * p1 >> 16), p2), WHOLE - 64)
-        f1 = np.where(same, 0, np.minimum((WHOLE - f2) * p1 >> 16, WHOLE - 33 - f2) + 1)
-        return g2, g1, f2, f1
+        f1 = ((WHOLE - p2) * p1 >> PART) + 1
+        f2 = np.minimum(p2 + f1 * same, WHOLE - 2 * FLOOR)
+        return g2, g1, f2, np.minimum(f1, WHOLE - FLOOR - f2) * ~same
 
     def learn(self, n: int, ids: np.ndarray) -> None:
-        for seen, trust, slot, held, state in zip(self.seen, self.trust, self.slot, self.held, self.state, strict=True):
-            hit = held >> 3 == ids
-            p = trust[state]
-            trust[state] = np.clip(p + ((hit * WHOLE - p) >> 5), 32, WHOLE - 512)
-            k = held & 7
-            seen[slot] = np.where(hit, held + (k < 7), np.where(k > 1, held - (k + 1 >> 1), ids * 8 + 1))
+        for k in (0, 1):
+            hit, held, p = self.guess[k] == ids, self.held[k], self.shares[k]
+            self.trust[k][self.state[k]] = p + (hit * (WHOLE - 2 * FLOOR) + FLOOR - p >> 5)
+            sure = held & 7
+            self.seen[k][self.slot[k]] = np.where(
+                hit, held + (sure < 7), np.where(sure > 1, held - (sure + 1 >> 1), ids * 8 + 1))
         self.last[1, :n] = self.last[0, :n]
         self.last[0, :n] = ids
 
@@ -68,7 +82,7 @@ class _Coder:
         self.width = np.full(lanes, (1 << 48) - 1)
 
     def narrow(self, at: np.ndarray | slice, begin: np.ndarray, share: np.ndarray) -> None:
-        part = self.width[at] >> 16
+        part = self.width[at] >> PART
         self.low[at] += part * begin
         self.width[at] = part * share
         while len(short := np.flatnonzero(self.width <= LOW_32)):
@@ -110,7 +124,7 @@ class _Reader(_Coder):
         self.at[lanes] += 1
 
     def target(self, at: np.ndarray | slice) -> np.ndarray:
-        return np.minimum((self.code[at] - self.low[at]) // (self.width[at] >> 16), WHOLE - 1)
+        return np.minimum((self.code[at] - self.low[at]) // (self.width[at] >> PART), WHOLE - 1)
 
 
 def _run(coder: _Writer | _Reader, ids: np.ndarray, lengths: np.ndarray) -> None:
@@ -118,6 +132,8 @@ def _run(coder: _Writer | _Reader, ids: np.ndarray, lengths: np.ndarray) -> None
     model, reading = _Model(len(ids)), isinstance(coder, _Reader)
     active = np.searchsorted(-lengths, -np.arange(ids.shape[1]), "left")
     for t, n in enumerate(active.tolist()):
+        if t % REFRESH == 0:
+            model.refresh()
         g2, g1, f2, f1 = model.predict(n)
         head = slice(0, n)
         if reading:
@@ -131,22 +147,18 @@ def _run(coder: _Writer | _Reader, ids: np.ndarray, lengths: np.ndarray) -> None
         coder.narrow(head, begin, np.where(kind == 0, f2, np.where(kind == 1, f1, WHOLE - f2 - f1)))
         new = np.flatnonzero(kind == 2)
         if len(new):  # order 0: the id's size, then its bits below the highest
-            sizes = model.sizes[new]
-            total = sizes.sum(1)
-            ends = np.cumsum(sizes, 1) * (WHOLE // total)[:, None]
-            ends[:, -1] = WHOLE
-            size = (ends <= coder.target(new)[:, None]).sum(1) if reading else _size_class(now[new])
-            row = np.arange(len(new))
-            begin = np.where(size > 0, ends[row, size - 1], 0)
-            coder.narrow(new, begin, ends[row, size] - begin)
+            if reading:
+                size = (model.ends[new, 1:] <= coder.target(new)[:, None]).sum(1)
+            else:
+                size = _size_class(now[new])
+            begin = model.ends[new, size]
+            coder.narrow(new, begin, model.ends[new, size + 1] - begin)
             bits = np.maximum(size - 1, 0)
-            rest = coder.target(new) >> (16 - bits) if reading else now[new] & ((1 << bits) - 1)
-            coder.narrow(new, rest << (16 - bits), np.int64(1) << (16 - bits))
+            rest = coder.target(new) >> (PART - bits) if reading else now[new] & ((1 << bits) - 1)
+            coder.narrow(new, rest << (PART - bits), 1 << (PART - bits))
             if reading:
                 now[new] = np.where(size > 0, (1 << bits) + rest, 0)
             model.sizes[new, size] += 24
-            full = new[total > 4000]
-            model.sizes[full] = (model.sizes[full] >> 1) + 1
         if reading:
             ids[head, t] = now
         model.learn(n, now)
@@ -156,10 +168,10 @@ def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
     """Blocks of up to ``BLOCK_IDS`` ids as bytes, with the CRC-32 of each block's ids."""
     if not len(ids):
         return [], []
-    if ids.min() < 0 or ids.max() >= WHOLE:
+    if ids.min() < 0 or ids.max() > 0xFFFF:
         raise ValueError("ids must lie between 0 and 65535")
     lanes = -(-len(ids) // BLOCK_IDS)
-    grid = np.zeros(lanes * BLOCK_IDS, np.int64)
+    grid = np.zeros(lanes * BLOCK_IDS, np.int32)
     grid[: len(ids)] = ids
     grid = grid.reshape(lanes, BLOCK_IDS)
     lengths = np.full(lanes, BLOCK_IDS)
@@ -177,7 +189,7 @@ def decode_ids(blocks: list[bytes], lengths: list[int], sums: list[int]) -> np.n
         return np.zeros(0, np.int64)
     order = np.argsort(-np.asarray(lengths), kind="stable")
     sizes = np.asarray(lengths)[order]
-    grid = np.zeros((len(blocks), int(sizes[0])), np.int64)
+    grid = np.zeros((len(blocks), int(sizes[0])), np.int32)
     _run(_Reader([blocks[i] for i in order]), grid, sizes)
     out: list[np.ndarray] = [None] * len(blocks)
     for row, i, n in zip(grid, order, sizes, strict=True):
