@@ -9,17 +9,6 @@ from pyspark.sql import functions as F
 CENTURY = 2000
 
 
-def schedule_date(text: Column) -> Column:
-    """A ``dd/MM/yy`` date, or null when it is not one."""
-    parts = F.split(text, "/", -1)
-    return F.try_make_timestamp_ntz(
-        years=F.lit(CENTURY) + F.get(parts, 2).try_cast("int"),
-        months=F.get(parts, 1).try_cast("int"),
-        days=F.get(parts, 0).try_cast("int"),
-        hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
-    ).cast("date")
-
-
 def schedule_timestamp(date_text: Column, time_text: Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` from a date and an ``HH:mm`` time; null if either is null.
 

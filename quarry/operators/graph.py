@@ -25,6 +25,8 @@ DEFAULT_ITERATIONS = 20
 CHECKPOINT_EVERY = 5
 # Distinct targets of one source per bucket before the source is split.
 TARGETS_PER_BUCKET = 50_000
+# Distinct edges that one task of a large graph joins in each iteration.
+EDGES_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,8 @@ def _kept_edges(ids: DataFrame, edges: DataFrame) -> DataFrame:
 def integrity(graph_name: str, g: PropertyGraph, edge_columns: list[str]) -> DataFrame:
     """``graph, check, n`` rows: duplicate ids, dangling edges, self-loops, repeated edges.
 
-    Each check is one aggregate; edges are first grouped by their endpoints,
-    so the endpoint lookups see each distinct (src, dst) once.
+    The edges are read once: grouping them by all columns gives the repeats,
+    and the endpoint lookups see each distinct (src, dst) once.
     """
     ids = g.vertices.select("id").where(F.col("id").isNotNull()).distinct()
 
@@ -96,19 +98,21 @@ def integrity(graph_name: str, g: PropertyGraph, edge_columns: list[str]) -> Dat
 
     duplicate = g.vertices.groupBy("id").agg(F.count("*").alias("_n")).where(
         F.col("_n") > 1).agg(F.count("*").alias("n"))
-    pairs = g.edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
+    pairs = g.edges.groupBy(*edge_columns).agg(F.count("*").alias("copies")).groupBy("src", "dst").agg(
+        F.sum("copies").alias("mult"), F.sum(F.col("copies") - 1).alias("repeats"))
     marked = pairs.join(
         ids.select(F.col("id").alias("src"), F.lit(True).alias("_src_ok")), "src", "left"
     ).join(ids.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_ok")), "dst", "left")
-    dangling = marked.where(F.col("_src_ok").isNull() | F.col("_dst_ok").isNull()).agg(
-        F.sum("mult").alias("n"))
-    loops = g.edges.agg(F.sum((F.col("src") == F.col("dst")).cast("bigint")).alias("n"))
-    repeated = g.edges.groupBy(*edge_columns).agg(F.count("*").alias("_c")).agg(
-        F.sum(F.col("_c") - 1).alias("n"))
-    return union_all([
-        row("duplicate_ids", duplicate), row("dangling_edges", dangling),
-        row("self_loops", loops), row("repeated_edges", repeated),
-    ])
+    lost = F.col("_src_ok").isNull() | F.col("_dst_ok").isNull()
+    counts = marked.agg(
+        F.sum(F.when(lost, F.col("mult"))).alias("dangling_edges"),
+        F.sum(F.when(F.col("src") == F.col("dst"), F.col("mult"))).alias("self_loops"),
+        F.sum("repeats").alias("repeated_edges"))
+    checks = ("dangling_edges", "self_loops", "repeated_edges")
+    edge_rows = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(graph_name).alias("graph"), F.lit(c).alias("check"),
+                 F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("n")) for c in checks])))
+    return row("duplicate_ids", duplicate).unionByName(edge_rows)
 
 
 def pagerank(
@@ -118,6 +122,7 @@ def pagerank(
     checkpoint_every: int = CHECKPOINT_EVERY,
     targets_per_bucket: int = TARGETS_PER_BUCKET,
     broadcast_vertices: int = DEFAULT_BROADCAST_ROWS,
+    edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """Fixed-iteration PageRank: ``id, pagerank``.
 
@@ -157,9 +162,13 @@ def pagerank(
     else:
         # Bucketed on the join key, so the edges stay in place across
         # iterations and only the vertex-sized rank table is shuffled.
-        weighted = bucketed_table(weighted, ["src", "bucket"], "pagerank-edges")
-        senders = bucketed_table(out.select(F.col("src").alias("id"), "n_buckets"), ["id"],
+        n_edges = out.agg(F.sum("targets")).first()[0] or 0
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_edges // edges_per_task))
+        weighted = bucketed_table(weighted, ["src", "bucket"], buckets, "pagerank-edges")
+        senders = bucketed_table(out.select(F.col("src").alias("id"), "n_buckets"), ["id"], buckets,
                                  "pagerank-senders")
+        catalog = [weighted, senders]
+        weighted, senders = map(spark.table, catalog)
 
     # ``sums`` holds sum(r(u) / outdeg(u)) per vertex with in-edges; a vertex
     # without one has rank ``reset`` after the first iteration, so only
@@ -193,6 +202,10 @@ def pagerank(
             sums = materialize(sums, "pagerank-sums")
     if sums is None:
         return ids.select("id", F.lit(1.0).alias("pagerank"))
+    sums = materialize(sums, "pagerank-sums")
+    if not small:
+        for name in catalog:  # the tables are external, so only their catalog entries go
+            spark.sql(f"DROP TABLE {name}")
     # Vertices without in-edges hold ``reset``, so the rank total follows
     # from the sums alone.
     sum_s = sums.agg(F.sum("s")).first()[0] or 0.0

@@ -1,53 +1,24 @@
-"""Frequent items in bounded memory (Misra-Gries summaries).
-
-Each task keeps at most ``capacity`` counters while it reads its rows: the
-counts of a new Arrow batch are added, and when more than ``capacity``
-counters remain, the ``capacity + 1``-th largest count is subtracted from all
-of them and non-positive counters are dropped. A task's summary then
-under-counts every item by at most ``rows_in_task / (capacity + 1)``; summing
-the summaries of all tasks under-counts by at most ``N / (capacity + 1)``,
-which is below ``eps * N`` for ``capacity >= 1 / eps``.
-"""
+"""Frequent items in bounded memory, with Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
 
 
-def summaries(items: DataFrame, item_col: str, capacity: int) -> DataFrame:
-    """Per task, a Misra-Gries summary ``(item, n)`` of at most ``capacity`` rows."""
-
-    # Runs on executors; it refers only to pandas so it ships by value.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            batch_counts = batch[item_col].value_counts()
-            counts = counts.add(batch_counts, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        yield pd.DataFrame({"item": counts.index.astype(object), "n": counts.to_numpy(dtype="int64")})
-
-    return items.select(F.col(item_col)).mapInPandas(summarize, "item string, n bigint")
-
-
 def approx_top_items(items: DataFrame, item_col: str, k: int, eps: float) -> DataFrame:
-    """Up to ``k`` items with the largest estimated counts.
+    """Up to ``k`` items with the largest estimated counts: ``rank, item, n_estimate``.
 
-    ``n_estimate`` is within ``eps * N`` below the exact count, and every
-    item whose count beats the exact ``k``-th count by more than
-    ``2 * eps * N`` is reported.
+    With N rows, each estimate is within ``eps * N`` of the exact count, and
+    every item whose count beats the exact ``k``-th count by more than
+    ``2 * eps * N`` is reported. A sketch of M tracked items errs by at most
+    3.5 * N * 0.75 / M.
     """
-    capacity = math.ceil(1.0 / eps)
-    merged = summaries(items, item_col, capacity).groupBy("item").agg(
-        F.sum("n").alias("n_estimate")
-    )
-    return top_k(merged, [F.col("n_estimate").desc(), F.col("item").desc()], k)
+    tracked = max(k, math.ceil(4 / eps))
+    found = items.select(F.col(item_col).alias("item")).agg(F.expr(f"approx_top_k(item, {k}, {tracked})").alias("top"))
+    best = found.select(F.inline("top")).select("item", F.col("count").alias("n_estimate"))
+    return top_k(best, [F.col("n_estimate").desc(), F.col("item").desc()], k)

@@ -1,79 +1,67 @@
-"""Least-squares regression on a one-hot categorical feature with MLlib.
-
-The category is indexed on training rows only (ascending code-point order),
-one-hot encoded with the last category as the reference level, and fitted
-by ``LinearRegression`` with an intercept and no regularisation. With one
-indicator per category the fitted value of a category is its mean training
-label. Rows whose category never occurs in training are skipped at scoring.
-The solver is chosen by MLlib: the exact normal equations up to 4096
-categories (one pass over the rows), L-BFGS above that.
+"""Least-squares regression on a categorical feature, from aggregates.
+
+With one indicator per category, the least-squares prediction of a category is
+its mean training label. One aggregate therefore fits the whole model, which
+is a table with a row for each category. Numeric features besides the category
+are fitted on their deviations from the category's means, whose sums of
+products are one more aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.sizing import broadcast_if_small
 
 
-def one_hot_pipeline(category: str, label: str, weight: str | None = None) -> Pipeline:
-    indexer = StringIndexer(
-        inputCol=category, outputCol=f"{category}_index_d",
-        stringOrderType="alphabetAsc", handleInvalid="skip",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{category}_index_d"], outputCols=["features"], dropLast=True,
-    )
-    lr = LinearRegression(
-        featuresCol="features", labelCol=label, predictionCol="prediction",
-        fitIntercept=True, regParam=0.0, elasticNetParam=0.0, solver="auto",
-    )
-    if weight is not None:
-        lr.setWeightCol(weight)
-    return Pipeline(stages=[indexer, encoder, lr])
+def fit(train: DataFrame, category: str, label: str) -> DataFrame:
+    """The model: ``category``, its 0-based position in code-point order, ``rows`` and mean label."""
+    means = train.groupBy(category).agg(F.count("*").alias("rows"), F.avg(label).alias("mean"))
+    position = F.row_number().over(Window.orderBy(category)) - 1
+    return means.where(F.col(category).isNotNull()).select(category, position.alias("index"), "rows", "mean")
 
 
-def fit(train: DataFrame, category: str, label: str) -> PipelineModel:
-    """Fit on one row per category: its mean label, weighted by its row count.
+def predict(model: DataFrame, rows: DataFrame, category: str) -> DataFrame:
+    """``rows`` with ``prediction``; rows whose category was not in training are left out."""
+    means = model.select(category, F.col("mean").alias("prediction"))
+    return rows.join(broadcast_if_small(means), category)
 
-    For a one-hot design the normal equations hold only per-category row
-    counts and label sums, so this weighted fit is the same least-squares
-    model as a fit on every row. The rows are reduced by an aggregate that
-    combines partial sums in every task, and the solver then reads one row
-    per category instead of the whole table.
-    """
-    per_category = train.groupBy(category).agg(
-        F.avg(label).alias(label), F.count("*").cast("double").alias("_rows")
-    )
-    return one_hot_pipeline(category, label, "_rows").fit(per_category)
+
+def category_index(model: DataFrame, rows: DataFrame, category: str, index_col: str) -> DataFrame:
+    """Add ``index_col``: the category's 0-based training position, null when unseen."""
+    index = model.select(category, F.col("index").alias(index_col))
+    return rows.join(broadcast_if_small(index), category, "left")
 
 
-def category_index(model: PipelineModel, rows: DataFrame, category: str, index_col: str) -> DataFrame:
-    """Add ``index_col``: the category's 0-based training position, null when unseen.
+def coefficients(model: DataFrame, category: str) -> DataFrame:
+    """``category, index, coefficient``; the row with a null category is the intercept.
 
-    The fitted label list holds one entry per training category; it is
-    broadcast when its measured size allows.
+    The last category is the reference level, so its coefficient is 0.
     """
-    labels = model.stages[0].labelsArray[0]
-    spark = rows.sparkSession
-    index = spark.createDataFrame(
-        [(lab, i) for i, lab in enumerate(labels)], f"{category} string, {index_col} int"
-    )
-    return rows.join(broadcast_if_small(index), category, "left")
+    base = model.agg(F.max_by("mean", "index")).first()[0]
+    effects = model.select(category, "index", (F.col("mean") - F.lit(base)).alias("coefficient"))
+    if base is None:
+        return effects
+    schema = ", ".join(f"{name} {kind}" for name, kind in effects.dtypes)
+    return effects.sparkSession.createDataFrame([(None, None, base)], schema).union(effects)
+
 
+def fit_slopes(train: DataFrame, category: str, features: list[str], label: str) -> list[float]:
+    """Least-squares slopes of numeric ``features`` when each category has its own intercept.
 
-def coefficients(model: PipelineModel, category: str) -> list[tuple[str | None, int | None, float]]:
-    """``(category, index, coefficient)`` per category and ``(None, None, intercept)``."""
-    labels = list(model.stages[0].labelsArray[0])
-    lr = model.stages[-1]
-    coef = list(lr.coefficients.toArray()) + [0.0]
-    rows = [(None, None, float(lr.intercept))]
-    rows += [(lab, i, float(c)) for i, (lab, c) in enumerate(zip(labels, coef))]
-    return rows
+    If several solutions fit equally well, the one with the smallest sum of
+    squares is taken. Without training rows all slopes are 0.
+    """
+    columns = [*features, label]
+    means = train.groupBy(category).agg(*[F.avg(c).alias(f"_{c}") for c in columns])
+    moved = train.join(broadcast_if_small(means), category).select(
+        *[(F.col(c) - F.col(f"_{c}")).alias(c) for c in columns])
+    pairs = [(a, b) for a in features for b in columns]
+    sums = moved.agg(*[F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)) for a, b in pairs]).first()
+    system = np.array(sums, float).reshape(len(features), len(columns))
+    return (np.linalg.pinv(system[:, :-1], rcond=1e-10, hermitian=True) @ system[:, -1]).tolist()
 
 
 def metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -67,8 +67,8 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bucketed_table(df: DataFrame, cols: list[str], name: str = "bucketed") -> DataFrame:
-    """Write ``df`` as a table bucketed by ``cols`` in the checkpoint folder and read it.
+def bucketed_table(df: DataFrame, cols: list[str], buckets: int, name: str = "bucketed") -> str:
+    """Write ``df`` as a table bucketed by ``cols`` in the checkpoint folder; return the table's name.
 
     For a large table that is joined on ``cols`` again and again (an
     iterative algorithm): a scan of a bucketed table reports its hash
@@ -76,14 +76,13 @@ def bucketed_table(df: DataFrame, cols: list[str], name: str = "bucketed") -> Da
     repartitioned by the same hash first, so every task writes exactly one
     file per bucket. The table is external: its files live in a fresh folder
     under the checkpoint folder, and only a catalog entry with a unique name
-    is added.
+    is added, which the caller drops when the table is no longer read.
     """
     import re
     import uuid
 
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{re.sub(r'\W', '_', name)}_{uuid.uuid4().hex}"
-    (df.repartition(n, *cols).write.bucketBy(n, *cols)
+    (df.repartition(buckets, *cols).write.bucketBy(buckets, *cols)
      .option("path", work_dir(spark, name)).saveAsTable(table))
-    return spark.table(table)
+    return table

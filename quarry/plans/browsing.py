@@ -139,6 +139,16 @@ def approx_domain_visitors(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("domain", F.hll_sketch_estimate("sketch").cast("double").alias("profiles"))
 
 
+# --------------------------------------------------------------------- job
+
+def run_domain_reports(spark: SparkSession, root: str, counts_path: str, top_path: str,
+                       start: dt.datetime = WEEK_START, end: dt.datetime = WEEK_END, k: int = TOP_DOMAINS) -> None:
+    """Write the domain counts of ``[start, end)``, and the table of the ``k`` most visited."""
+    weekly_domain_visits(spark, root, start, end).write.mode("overwrite").parquet(counts_path)
+    top = top_k(spark.read.parquet(counts_path), _domain_order(), k)
+    top.select("rank", "domain", "visits").write.mode("overwrite").parquet(top_path)
+
+
 # ---------------------------------------------------------- SQL of each result
 
 _WEEK = "visit_time >= 13228617600000000 AND visit_time < 13229222400000000"

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_bucket
-from quarry.functions.schedule import minutes_between, schedule_date, schedule_timestamp
+from quarry.functions.schedule import minutes_between, schedule_timestamp
 from quarry.operators import regression
-from quarry.operators.sizing import materialize
+from quarry.operators.sizing import materialize, work_dir
 from quarry.sources.tables import table
 
 TRAIN_BUCKETS = 70
@@ -26,9 +25,9 @@ def schedule_times(f: DataFrame) -> DataFrame:
         "row_id", "flight_no",
         schedule_timestamp(F.col("date"), F.col("time")).alias("scheduled_at"),
         schedule_timestamp(F.col("actual_date"), F.col("actual_time")).alias("actual_at"),
-        F.date_diff(schedule_date(F.col("actual_date")), schedule_date(F.col("date"))).cast("int")
-        .alias("day_offset"),
     )
+    days = F.date_diff(F.to_date("actual_at"), F.to_date("scheduled_at")).cast("int")
+    timed = timed.withColumn("day_offset", days)  # null when cancelled
     return timed.withColumn("delay", minutes_between(F.col("scheduled_at"), F.col("actual_at")))
 
 
@@ -40,22 +39,21 @@ def split(rows: DataFrame) -> DataFrame:
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Completed flights with label = delay in minutes and the split flag.
 
-    Written once as a table: fitting reads the rows several times (category
-    index, solver, scoring), and each read would otherwise repeat the
-    de-duplication shuffle and the timestamp parsing.
+    Written once as a table: fitting and scoring each read the rows, which
+    would otherwise repeat the de-duplication shuffle and the time parsing.
     """
     t = schedule_times(flights(spark, root)).where(F.col("delay").isNotNull())
-    rows = split(t.select("row_id", "flight_no", F.col("delay").cast("double").alias("label")))
+    rows = split(t.select("row_id", "flight_no", "scheduled_at", F.col("delay").cast("double").alias("label")))
     return materialize(rows, "model-rows")
 
 
-def fit_delay_model(rows: DataFrame) -> PipelineModel:
+def fit_delay_model(rows: DataFrame) -> DataFrame:
     return regression.fit(rows.where(F.col("is_train")), "flight_no", "label")
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score(model: DataFrame, rows: DataFrame) -> DataFrame:
     test = rows.where(~F.col("is_train"))
-    return model.transform(test).select("row_id", "flight_no", "label", "prediction")
+    return regression.predict(model, test, "flight_no").select("row_id", "flight_no", "label", "prediction")
 
 
 # ------------------------------------------------------------------ queries
@@ -91,10 +89,7 @@ def flight_features(spark: SparkSession, root: str) -> DataFrame:
 def delay_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Intercept (null flight number) and one coefficient per training flight number."""
     model = fit_delay_model(model_rows(spark, root))
-    return spark.createDataFrame(
-        regression.coefficients(model, "flight_no"),
-        "flight_no string, flight_index int, coefficient double",
-    )
+    return regression.coefficients(model, "flight_no").withColumnRenamed("index", "flight_index")
 
 
 def delay_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -112,14 +107,36 @@ def flight_delay_regression(spark: SparkSession, root: str) -> DataFrame:
     return delay_model_metrics(spark, root)
 
 
+def schedule_delay_regression(spark: SparkSession, root: str, predictions_path: str | None = None) -> DataFrame:
+    """Whole job: delay by flight number, scheduled minute of the day and scheduled date together.
+
+    Writes the test predictions and returns the two effects with the test
+    error. Without ``predictions_path`` the table goes to the checkpoint folder.
+    """
+    features = ["minute", "day"]
+    rows = model_rows(spark, root).withColumns({
+        "minute": (F.hour("scheduled_at") * 60 + F.minute("scheduled_at")).cast("double"),
+        "day": F.date_diff("scheduled_at", F.lit("2020-01-01").cast("date")).cast("double")})
+    train = rows.where("is_train")
+    slopes = regression.fit_slopes(train, "flight_no", features, "label")
+    trend = sum((F.lit(s) * F.col(c) for s, c in zip(slopes, features, strict=True)), F.lit(0.0))
+    level = regression.fit(train.withColumn("rest", F.col("label") - trend), "flight_no", "rest")
+    scored = regression.predict(level, rows.where("NOT is_train"), "flight_no").select(
+        "row_id", "flight_no", "label", (F.col("prediction") + trend).alias("prediction"))
+    path = predictions_path or work_dir(spark, "schedule-delay-predictions")
+    scored.write.mode("overwrite").parquet(path)
+    return regression.metrics(spark.read.parquet(path)).select(
+        F.lit(slopes[0]).alias("minute_effect"), F.lit(slopes[1]).alias("day_effect"), "n_test", "mae", "rmse", "r2")
+
+
 # --------------------------------------------------------------------- job
 
 def run_delay_regression(spark: SparkSession, root: str, model_path: str, predictions_path: str) -> DataFrame:
     """Fit on training rows, save the model, write test predictions; return the metrics."""
     rows = model_rows(spark, root)
     model = fit_delay_model(rows)
-    model.write().overwrite().save(model_path)
-    preds = score(model, rows)
+    model.write.mode("overwrite").parquet(model_path)
+    preds = score(spark.read.parquet(model_path), rows)
     preds.write.mode("overwrite").parquet(predictions_path)
     return regression.metrics(spark.read.parquet(predictions_path))
 
@@ -141,7 +158,7 @@ SCHEDULE_SQL = f"""
 sched AS (
   SELECT row_id, flight_no, {_ts('date', 'time')} AS scheduled_at,
          CASE WHEN actual_date IS NULL OR actual_time IS NULL THEN NULL ELSE {_ts('actual_date', 'actual_time')} END AS actual_at,
-         CASE WHEN actual_date IS NULL THEN NULL ELSE CAST({_date('actual_date')} - {_date('date')} AS INTEGER) END AS day_offset
+         CASE WHEN actual_date IS NULL OR actual_time IS NULL THEN NULL ELSE CAST({_date('actual_date')} - {_date('date')} AS INTEGER) END AS day_offset
   FROM (SELECT DISTINCT ON (row_id) * FROM flights)
 ), delays AS (
   SELECT *, datediff('minute', scheduled_at, actual_at) AS delay FROM sched

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as gr
+from quarry.operators.components import connected_components
 from quarry.operators.ranking import top_k
+from quarry.operators.sizing import materialize
 from quarry.sources.tables import table
 
 HUBS = 5
@@ -109,6 +111,19 @@ def run_social_graph_report(spark: SparkSession, root: str, output: str) -> int:
     return count_follow_edges(spark, root).first()["n"]
 
 
+def friend_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's group of people connected by friend edges: its smallest id and its size."""
+    ids = table(spark, root, "members").select("id").distinct()
+    edges = table(spark, root, "follows").where("relationship = 'friend' AND src <> dst").select("src", "dst")
+    for end in ("src", "dst"):
+        edges = edges.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    groups = ids.join(connected_components(edges), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id"))
+    groups = materialize(groups, "friend-groups")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
 # ---------------------------------------------------------- SQL of each result
 
 ROUTE_IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM routes GROUP BY dst"
@@ -166,3 +181,14 @@ MEMBER_PAGERANK_SQL = _pagerank_sql("members", "follows")
 SOCIAL_GRAPH_REPORT_SQL = f"""WITH pr AS ({MEMBER_PAGERANK_SQL}),
 ind AS (SELECT dst AS id, count(*) AS n FROM follows GROUP BY dst)
 SELECT pr.id, coalesce(ind.n, 0) AS in_degree, pr.pagerank FROM pr LEFT JOIN ind USING (id)"""
+
+FRIEND_GROUPS_SQL = """
+WITH RECURSIVE people AS (SELECT DISTINCT id FROM members),
+links AS (
+  SELECT src AS a, dst AS b FROM follows WHERE relationship = 'friend' AND src IN (FROM people) AND dst IN (FROM people)
+  UNION SELECT dst, src FROM follows WHERE relationship = 'friend' AND src IN (FROM people) AND dst IN (FROM people)
+), reach AS (
+  SELECT id, id AS other FROM people
+  UNION SELECT r.id, l.b FROM reach r JOIN links l ON l.a = r.other
+)
+SELECT id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY id"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
+from quarry.functions.hashing import md5_bucket
 from quarry.operators import similarity as sim
 from quarry.operators.sizing import materialize
 from quarry.plans.ratings import (
@@ -34,6 +35,8 @@ MIN_COMMON = 10
 NEIGHBORS = 200
 RESULTS = 30
 DEFAULT_USER = 2
+# Of 100 hash buckets of ratings, those that the holdout test learns from.
+KEPT_BUCKETS = 70
 
 
 def _neighbors(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS) -> DataFrame:
@@ -118,6 +121,29 @@ def recommendations_for_user(spark: SparkSession, root: str, user_id: int = DEFA
     return recs.where(F.col("user_id") == F.lit(user_id)).select("rank", "movie_id", "title", "score")
 
 
+def holdout_error(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS) -> DataFrame:
+    """Error of predicted scores on ratings that the recommender did not see.
+
+    A hash of user and movie keeps 70 % of the pairs of ``r``; the scores come
+    from these alone and are compared with the others.
+    """
+    pair = F.concat_ws(",", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
+    marked = materialize(r.withColumn("kept", md5_bucket(pair) < KEPT_BUCKETS), "holdout-ratings")
+    kept, held = marked.where("kept").drop("kept"), marked.where("NOT kept").drop("kept")
+    pruned = sim.users_with_min_movies(kept, min_common)
+    neighbors = materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned)), min_common, k), "neighbors")
+    scores = sim.predict_ratings(sim.neighbor_ratings(neighbors, kept))
+    error = F.col("rating") - F.col("score")
+    return held.join(scores, ["user_id", "movie_id"], "left").agg(
+        F.count("*").alias("n_held_out"), F.count("score").alias("n_scored"),
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
+
+
+def recommendation_holdout_error(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: how well scores predict each user's held-out ratings."""
+    return holdout_error(rating_matrix(spark, root))
+
+
 # --------------------------------------------------------------------- job
 
 def run_movie_recommendations(

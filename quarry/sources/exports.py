@@ -20,8 +20,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$|^[+-]?\.[0-9]+([eE][+-]?[0-9]+)?$"
 # Characters trimmed around rating fields.
 RATING_TRIM = " \t\r"
-# One CSV field: a double-quoted field (inner quotes doubled) or plain text.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*)'
+# Stands behind the last field of a record, to tell missing fields from empty ones.
+NO_FIELD = "\u0001"
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
@@ -97,16 +97,6 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- movies
 
 MOVIE_COLUMNS = ["file_name", "line_no", "movie_id", "title", "genres"]
-_FIELD_1 = "^" + CSV_FIELD
-_FIELDS_2 = _FIELD_1 + "," + CSV_FIELD
-_FIELDS_3 = _FIELDS_2 + "," + CSV_FIELD
-
-
-def _csv_field(line: Column, pattern: str, group: int) -> Column:
-    present = line.rlike(pattern + "(,|$)")
-    raw = F.regexp_extract(line, pattern + "(?=,|$)", group)
-    return F.when(present, raw)
-
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Classify movie catalogue lines after dropping header lines.
@@ -117,37 +107,25 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     or null when missing.
     """
     body = drop_header_lines(lines)
-    line = F.col("line")
-    f1 = _csv_field(line, _FIELD_1, 1)
-    f2 = _csv_field(line, _FIELDS_2, 2)
-    f3 = _csv_field(line, _FIELDS_3, 3)
-    staged = body.select(
-        *LINE_COLUMNS,
-        f1.alias("f1"),
-        f2.alias("f2"),
-        f3.alias("f3"),
-    )
-    id_text = _trim_space(_unquote_expr("f1"))
+    record = F.from_csv(
+        F.concat("line", F.lit("," + NO_FIELD)), F.lit("f1 string, f2 string, f3 string"),
+        {"quote": '"', "escape": '"', "lineSep": NO_FIELD + "\n"})
+    staged = body.select(*LINE_COLUMNS, record.alias("r"))
+
+    def field(name: str) -> Column:
+        value = F.coalesce(F.col(f"r.{name}"), F.lit(""))  # the parser gives null for an empty field
+        return F.when(value != NO_FIELD, value)
+
     parsed = staged.select(
         *LINE_COLUMNS,
-        _integer(id_text).alias("movie_id"),
-        _unquote_expr("f2").alias("title"),
-        _unquote_expr("f3").alias("genres"),
-        F.col("f2").isNotNull().alias("has_title"),
+        _integer(_trim_space(field("f1"))).alias("movie_id"),
+        field("f2").alias("title"),
+        F.when(field("f2").isNotNull(), field("f3")).alias("genres"),
     )
-    ok = F.col("movie_id").isNotNull() & F.col("has_title")
+    ok = F.col("movie_id").isNotNull() & F.col("title").isNotNull()
     return parsed.withColumn("ok", ok)
 
 
-def _unquote_expr(name: str) -> Column:
-    field = F.col(name)
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(
-        F.substring(field, F.lit(2), F.length(field) - 2), '""', '"'
-    )
-    return F.when(quoted, inner).otherwise(field)
-
-
 # ---------------------------------------------------------------- students
 
 STUDENT_COLUMNS = [

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from quarry.sources.text import relative_name
 
 HISTORY_SCHEMA = "source_file string, visit_id bigint, url_id bigint, url string, visit_time bigint"
+# First bytes of every SQLite database.
+FILE_HEADER = b"SQLite format 3\x00"
 # Rows per Arrow batch produced from one database.
 BATCH_ROWS = 50_000
 # Each file's visits joined to its own URL rows; one row per visit.
@@ -28,13 +30,23 @@ VISIT_URL_QUERY = (
 )
 
 
-def read_history_files(spark: SparkSession, folder: str, glob: str = "*.sqlite") -> DataFrame:
-    """``source_file, visit_id, url_id, url, visit_time`` for every visit with a URL row."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true").load(folder)
-        .select(relative_name(F.col("path"), folder).alias("source_file"), "content")
-    )
+def _files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(folder))
+
+
+def read_history_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """``source_file, visit_id, url_id, url, visit_time`` for every visit with a URL row.
+
+    Databases are recognised by their first bytes, whatever their names. A
+    non-empty ``-wal`` file beside one holds changes that only the browser can
+    merge, so it raises an error instead of giving an incomplete result.
+    """
+    pending = _files(spark, folder, "*-wal").where("length > 0").select("path").first()
+    if pending:
+        raise ValueError(f"{pending[0]} holds unmerged changes: close the browser, or checkpoint the database")
+    files = _files(spark, folder, glob).where(F.substring("content", 1, len(FILE_HEADER)) == F.lit(FILE_HEADER)).select(
+        relative_name(F.col("path"), folder).alias("source_file"), "content")
     query = VISIT_URL_QUERY
     batch_rows = BATCH_ROWS
     out_schema = pa.schema([
@@ -54,7 +66,7 @@ def read_history_files(spark: SparkSession, folder: str, glob: str = "*.sqlite")
                 # Bytes 18 and 19 of the header are the write and read format
                 # versions, 2 for write-ahead-log mode, which an in-memory
                 # database cannot open; 1 (rollback journal) reads the same
-                # pages. Changes still in a separate -wal file are not seen.
+                # pages.
                 if data[18:20] == b"\x02\x02":
                     data = data[:18] + b"\x01\x01" + data[20:]
                 con = sqlite3.connect(":memory:")

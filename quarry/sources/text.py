@@ -15,7 +15,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_if_small, materialize
 
 
 def _folder_path(folder: str) -> str:
@@ -25,7 +25,7 @@ def _folder_path(folder: str) -> str:
 
 
 def relative_name(path_col, folder: str):
-    """The part of a file URI after ``folder``."""
+    """The part of a file's path after ``folder``."""
     pattern = re.escape(_folder_path(folder)) + "/(.*)$"
     return F.regexp_extract(path_col, pattern, 1)
 
@@ -42,7 +42,8 @@ def _raw_lines(spark: SparkSession, folder: str, line_sep: str) -> DataFrame:
 def located_lines(raw: DataFrame) -> DataFrame:
     """``path``, ``block_start`` and ``line`` of a ``value`` text scan (batch or stream)."""
     return raw.select(
-        F.col("_metadata.file_path").alias("path"),
+        # The metadata path is URI-encoded, where a plus sign stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     )
@@ -68,16 +69,16 @@ def read_text_lines(
     return number_lines(located, folder)
 
 
-def number_lines(located: DataFrame, folder: str, cached: list | None = None) -> DataFrame:
+def number_lines(located: DataFrame, folder: str) -> DataFrame:
     """Add line numbers to ``path, block_start, line`` rows read in file order.
 
     Each split is read in order inside one task, so the position inside a
     split comes from ``monotonically_increasing_id``; the lines of earlier
     splits of the same file come from a per-split count (one row per split).
-    The per-split table is cached; when ``cached`` is given it is appended
-    there so the caller can release it once the lines are written.
+    Lines and counts both come from one stored scan, since Spark may cut the
+    files differently when it plans a second one.
     """
-    located = located.withColumn("row_pos", F.monotonically_increasing_id())
+    located = materialize(located.withColumn("row_pos", F.monotonically_increasing_id()), "located-lines")
     blocks = located.groupBy("path", "block_start").agg(
         F.min("row_pos").alias("first_pos"), F.count("*").alias("n_lines")
     )
@@ -91,12 +92,8 @@ def number_lines(located: DataFrame, folder: str, cached: list | None = None) ->
             F.lit(0),
         ).alias("lines_before"),
     )
-    # One row per file split: tiny next to the lines. It is cached so that
-    # the size check and the join share one computation.
-    blocks = blocks.persist()
-    if cached is not None:
-        cached.append(blocks)
-    blocks = broadcast_if_small(blocks)
+    # One row per file split: tiny next to the lines.
+    blocks = broadcast_if_small(materialize(blocks, "line-blocks"))
     numbered = located.join(blocks, ["path", "block_start"])
     return numbered.select(
         relative_name(F.col("path"), folder).alias("file_name"),

@@ -46,15 +46,12 @@ def start_rating_ingest(
     """Start the ingest; with ``available_now`` it stops once every file is taken."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        cached: list = []
-        parsed = exports.parse_rating_lines(number_lines(batch, source, cached)).persist()
+        parsed = exports.parse_rating_lines(number_lines(batch, source)).persist()
         try:
             write_batch(exports.good(parsed, exports.RATING_COLUMNS), table, batch_id)
             write_batch(exports.rejects(parsed), quarantine, batch_id)
         finally:
             parsed.unpersist()
-            for df in cached:
-                df.unpersist()
 
     writer = text_file_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(ingest)
     writer = writer.option("checkpointLocation", checkpoint)

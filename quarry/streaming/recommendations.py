@@ -66,12 +66,9 @@ def start_incremental_recommendations(
     available_now: bool = True,
 ) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
-        cached: list = []
-        parsed = exports.parse_rating_lines(number_lines(batch, source, cached))
+        parsed = exports.parse_rating_lines(number_lines(batch, source))
         fresh = exports.good(parsed, exports.RATING_COLUMNS)
         write_batch(fresh, ratings_table, batch_id)
-        for df in cached:
-            df.unpersist()
         so_far = read_batches(spark, ratings_table, RATING_SCHEMA + ", batch_id int").where(
             F.col("batch_id") <= batch_id)
         r = sim.mean_ratings(so_far.select(*exports.RATING_COLUMNS)).persist()

@@ -39,3 +39,8 @@ def start_word_counts(
 def current_word_counts(spark: SparkSession, deltas: str) -> DataFrame:
     d = read_batches(spark, deltas, "word string, n bigint")
     return d.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def write_word_counts(spark: SparkSession, deltas: str, output: str) -> None:
+    """Write the current counts as a table of their own."""
+    current_word_counts(spark, deltas).write.mode("overwrite").parquet(output)

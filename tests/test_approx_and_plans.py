@@ -116,3 +116,14 @@ def test_recommender_plan_has_no_cartesian_or_nested_loop(spark):
 def test_global_top_k_is_a_bounded_sort(spark):
     plan = _plan(browsing.weekly_top_domains(spark, _root()))
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan
+
+
+def test_history_file_without_extension_and_pending_changes(spark, tmp_path):
+    import pytest
+
+    _history_file(tmp_path / "History", [(1, 1, 100)], [(1, "https://d.com/")])
+    (tmp_path / "Preferences").write_text("{}")
+    assert [tuple(r)[1:] for r in history_visit_urls(spark, str(tmp_path)).collect()] == [(1, 1, "https://d.com/", 100)]
+    (tmp_path / "History-wal").write_bytes(b"x")
+    with pytest.raises(ValueError, match="unmerged"):
+        history_visit_urls(spark, str(tmp_path))

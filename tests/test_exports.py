@@ -86,3 +86,10 @@ def test_rejects_keep_position(spark):
     rej = exports.rejects(exports.parse_rating_lines(lines_df(spark, files)))
     assert sorted((r.file_name, r.line_no) for r in rej.collect()) == [("r/x.csv", 2), ("r/y.csv", 3)]
     assert rej.where(F.col("line") == "bad too").count() == 1
+
+
+def test_long_quoted_title(spark):
+    title = 'Harbor, The ""Old"" ' * 5000
+    lines = lines_df(spark, {"m.csv": ["movieId,title,genres", f'7,"{title}",Drama', "8,,", "9"]})
+    got = {r.movie_id: (r.title, r.genres, r.ok) for r in exports.parse_movie_lines(lines).collect()}
+    assert got == {7: (title.replace('""', '"'), "Drama", True), 8: ("", "", True), 9: (None, None, False)}

@@ -34,7 +34,7 @@ def test_one_hot_fit_predicts_training_means(spark):
         [("A", 1.0), ("A", 3.0), ("B", 10.0), ("C", 5.0), ("C", 6.0), ("C", 7.0)], "cat string, label double")
     model = regression.fit(train, "cat", "label")
     test = spark.createDataFrame([("A", 0.0), ("C", 0.0), ("Z", 0.0)], "cat string, label double")
-    preds = {r.cat: r.prediction for r in model.transform(test).collect()}
+    preds = {r.cat: r.prediction for r in regression.predict(model, test, "cat").collect()}
     assert set(preds) == {"A", "C"}
     assert abs(preds["A"] - 2.0) < 1e-9 and abs(preds["C"] - 6.0) < 1e-9
     idx = {r.cat: r.i for r in regression.category_index(model, test, "cat", "i").collect()}
@@ -65,3 +65,32 @@ def test_coefficients_give_each_flight_its_mean_training_delay(spark):
     assert fitted.loc[max(fitted.index)].coefficient == 0.0  # the last flight number is the base level
     for flight, mean in means.items():
         assert abs(intercept + fitted.loc[flight].coefficient - mean) < 1e-6
+
+
+def test_cancelled_flight_with_a_date_has_no_day_offset(spark):
+    f = spark.createDataFrame([(1, "UM-1", "05/01/20", "23:29", "06/01/20", None)],
+                              "row_id bigint, flight_no string, date string, time string, actual_date string, actual_time string")
+    row = schedule_times(f).first()
+    assert (row.actual_at, row.day_offset, row.delay) == (None, None, None)
+
+
+def test_fit_with_one_and_with_many_categories(spark):
+    one = spark.createDataFrame([("A", 1.0), ("A", 4.0)], "cat string, label double")
+    assert regression.predict(regression.fit(one, "cat", "label"), one, "cat").first().prediction == 2.5
+    assert [tuple(r) for r in regression.coefficients(regression.fit(one, "cat", "label"), "cat").collect()] == [
+        (None, None, 2.5), ("A", 0, 0.0)]
+    many = spark.range(15000).selectExpr("concat('f', id % 5000) AS cat", "cast(id * 7 % 1009 AS double) AS label")
+    got = regression.predict(regression.fit(many, "cat", "label"), many, "cat").toPandas()
+    assert (got.groupby("cat").label.mean() - got.groupby("cat").prediction.first()).abs().max() < 1e-9
+
+
+def test_slopes_equal_dense_least_squares(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    x, group = rng.normal(size=(60, 2)), rng.integers(0, 5, 60)
+    y = x @ [2.0, -1.0] + group + rng.normal(size=60)
+    rows = [(f"g{g}", float(a), float(b), float(c)) for g, (a, b), c in zip(group, x, y)]
+    train = spark.createDataFrame(rows, "cat string, a double, b double, label double")
+    dense = np.linalg.lstsq(np.hstack([x, np.eye(5)[group]]), y, rcond=None)[0][:2]
+    assert np.allclose(regression.fit_slopes(train, "cat", ["a", "b"], "label"), dense)

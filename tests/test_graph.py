@@ -52,19 +52,54 @@ def test_graph_checks_columns(spark):
         gr.PropertyGraph(v, e)
 
 
-def test_shuffle_path_keeps_edges_in_place_and_matches(spark):
+def test_shuffle_path_keeps_edges_in_place_and_matches(spark, monkeypatch):
     import os
 
+    plans = []
+
+    def recorded(df, name="table", store=gr.materialize):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(gr, "materialize", recorded)
+
     from quarry.plans.graphs import social_graph
     from tests.conftest import data_root
 
     g = social_graph(spark, os.path.join(data_root(), "sf0.001"))
     small = {r.id: r.pagerank for r in gr.pagerank(g).collect()}
     large_df = gr.pagerank(g, broadcast_vertices=0, targets_per_bucket=3, iterations=7,
-                           checkpoint_every=100)
+                           checkpoint_every=100, edges_per_task=20)
     large7 = {r.id: r.pagerank for r in large_df.collect()}
     small7 = {r.id: r.pagerank for r in gr.pagerank(g, iterations=7).collect()}
     assert large7.keys() == small7.keys() == small.keys()
     assert max(abs(large7[k] - small7[k]) for k in small7) < 1e-9
-    plan = large_df._jdf.queryExecution().executedPlan().toString()
+    plan = next(p for p in plans if "Bucketed: true" in p)
+    buckets = -(-gr._kept_edges(g.vertices.select("id").distinct(), g.edges).count() // 20)
+    assert buckets > 8 and f"out of {buckets}" in plan  # their number follows the edges
     assert "Bucketed: true" in plan
+
+
+def test_large_graph_path_leaves_no_tables_behind(spark):
+    g = _graph(spark, [("a", "b"), ("b", "c"), ("c", "b")])
+    before = {t.name for t in spark.catalog.listTables()}
+    ranks = gr.pagerank(g, broadcast_vertices=0, edges_per_task=1)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert ranks.count() == 3
+
+
+def test_components_equal_a_plain_search(spark):
+    import random
+
+    from quarry.operators.components import connected_components
+
+    rng = random.Random(4)
+    edges = [(i, i + 1) for i in range(200, 260)] + [(500, i) for i in range(501, 560)]  # a chain and a star
+    edges += [(rng.randrange(150), rng.randrange(150)) for _ in range(90)]
+    label = {v: v for e in edges for v in e}
+    while any(label[a] != label[b] for a, b in edges):
+        for a, b in edges:
+            label[a] = label[b] = min(label[a], label[b])
+    rows = spark.createDataFrame([*edges, (None, 3)], "src long, dst long")
+    assert {r.id: r.component for r in connected_components(rows).collect()} == label
+    assert connected_components(rows.limit(0)).count() == 0

@@ -56,3 +56,20 @@ def test_folder_lines_without_numbers(spark):
     got = read_text_lines(spark, folder, with_line_numbers=False)
     assert sorted(r.line for r in got.collect()) == ["", "one", "two"]
     assert got.select(F.countDistinct("file_name")).first()[0] == 1
+
+
+def test_numbering_survives_another_cut_of_the_files(spark, tmp_path):
+    names = ["a b.txt", "c%20d.txt", "e+f.txt"]
+    for name in names:
+        (tmp_path / name).write_text("".join(f"{i} {'x' * 20}\n" for i in range(2000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+        lines = read_text_lines(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert {(r.file_name, r.line_no, int(r.line.split()[0])) for r in rows} == {
+        (name, i + 1, i) for name in names for i in range(2000)}
+    assert len(rows) == 6000
