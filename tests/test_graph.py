@@ -69,13 +69,13 @@ def test_shuffle_path_keeps_edges_in_place_and_matches(spark, monkeypatch):
     g = social_graph(spark, os.path.join(data_root(), "sf0.001"))
     small = {r.id: r.pagerank for r in gr.pagerank(g).collect()}
     large_df = gr.pagerank(g, broadcast_vertices=0, targets_per_bucket=3, iterations=7,
-                           checkpoint_every=100, edges_per_task=20)
+                           checkpoint_every=100, edges_per_task=50)
     large7 = {r.id: r.pagerank for r in large_df.collect()}
     small7 = {r.id: r.pagerank for r in gr.pagerank(g, iterations=7).collect()}
     assert large7.keys() == small7.keys() == small.keys()
     assert max(abs(large7[k] - small7[k]) for k in small7) < 1e-9
     plan = next(p for p in plans if "Bucketed: true" in p)
-    buckets = -(-gr._kept_edges(g.vertices.select("id").distinct(), g.edges).count() // 20)
+    buckets = -(-gr._kept_edges(g.vertices.select("id").distinct(), g.edges).count() // 50)
     assert buckets > 8 and f"out of {buckets}" in plan  # their number follows the edges
     assert "Bucketed: true" in plan
 
