@@ -18,16 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
 from quarry.sources.tables import table
 
 VOCABULARY = "word_bpe_49k.json"
 NEVER = np.int64(1 << 40)
-CACHED_WORDS = 500_000
-PIECE_CHARS = 4_000_000
+CACHED_WORDS = 200_000
+PIECE_CHARS = 2_000_000
 
 # Characters whose case, class and normal form are the same in every Unicode version.
 COMMON = re.compile("[\t\n\r -~¡¿«»À-ÿ‘’“”–—…€]*")
@@ -230,18 +232,28 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
     """``docs`` with ``text`` replaced by its ``ids`` and their decoded form ``decoded``.
 
     A null or empty text has no ids. The tokenizer file must be at ``path`` on
-    every machine. A column of ``docs`` named like a new one is replaced.
+    every machine. A column of ``docs`` named like a new one is replaced. Rows
+    leave the task in groups of about ``PIECE_CHARS`` characters, so its memory
+    does not depend on the number of rows in a batch.
     """
+    others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
 
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(path)
-        for texts in parts:
-            ids = list(encoder.encode(texts.tolist()))
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.words.decode(x.tolist()) for x in ids]})
-
-    of = F.pandas_udf(encode, "ids array<int>, decoded string")
-    return docs.withColumn("_e", F.explode(F.array(of(F.col(text))))).withColumns(
-        {"ids": F.col("_e.ids"), "decoded": F.col("_e.decoded")}).drop("_e", text)
+        for batch in batches:
+            at = 0
+            for group in _groups(batch.column(text).to_pylist()):
+                ids = list(encoder.encode(group))
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = [batch.column(c).slice(at, len(group)) for c in others]
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32())))
+                columns.append(pa.array([encoder.words.decode(x.tolist()) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "decoded"])
+                at += len(group)
+
+    schema = StructType([docs.schema[c] for c in others])
+    schema = schema.add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return docs.select(*others, text).mapInArrow(encode, schema)
 
 
 def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
