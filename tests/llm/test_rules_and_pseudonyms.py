@@ -11,7 +11,7 @@ from quarry.llm.quality_rules import quality_verdicts
 SENTENCE = "the cat and the dog sat on a mat with their old friends"
 TEXTS = [
     None, "", " \t\n", "one", SENTENCE * 3, f"{SENTENCE}\n{SENTENCE}\n\n{SENTENCE} x", "a b c d e f g h " * 4,
-    "# $x %\x0b| " * 30, "\n".join(f"line {i} of the longer text written here and new {i * i}" for i in range(50)),
+    "# $x %\x0b| " * 30, "\n".join(f"line {i} of the longer text is {i * i} here" for i in range(50)),
     "no\u00a0break été 日本 😀 " * 9, "w " * 300, "x" * 50_000, " ".join(f"w{i % 400}" for i in range(3000)),
 ]
 
