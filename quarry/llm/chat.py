@@ -41,17 +41,16 @@ def format_turns(conversations: DataFrame, path: str) -> DataFrame:
     Null roles and texts count as empty. Other columns are not read. The
     tokenizer file must be at ``path`` on every machine.
     """
-    schema = f"conv_id {conversations.schema['conv_id'].dataType.simpleString()}, turn long, ids array<int>, loss array<boolean>"
 
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def assemble(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         encoder = library_encoder(path, specials_are_text=True)
         first = encoder.library.get_vocab_size()
         role_mark, text_mark, end_mark = (np.array([first + i]) for i in range(len(MARKS)))
-        for pdf in batches:
-            roles = encoder.encode([escape(x) for x in pdf["role"]])
-            texts = encoder.encode([escape(x) for x in pdf["text"]])
+        for names, contents in parts:
+            roles = encoder.encode([escape(x) for x in names])
+            texts = encoder.encode([escape(x) for x in contents])
             turns, begins, ends, at = [], [], [], 0
-            for name, role, text in zip(pdf["role"], roles, texts, strict=True):
+            for name, role, text in zip(names, roles, texts, strict=True):
                 turns.append(np.concatenate([role_mark, role, text_mark, text, end_mark]))
                 if name == LEARNED_ROLE:
                     begins.append(at + len(role) + 2)
@@ -60,12 +59,12 @@ def format_turns(conversations: DataFrame, path: str) -> DataFrame:
             steps = np.bincount(begins, minlength=at + 1) - np.bincount(ends, minlength=at + 1)
             loss = np.cumsum(steps)[:at] > 0
             cuts = np.cumsum([len(x) for x in turns])[:-1]
-            yield pd.DataFrame({"conv_id": pdf["conv_id"], "turn": pdf["turn"], "ids": turns,
-                                "loss": np.split(loss, cuts) if turns else []})
+            yield pd.DataFrame({"ids": turns, "loss": np.split(loss, cuts) if turns else []})
 
-    rows = conversations.select("conv_id", F.col("turn").cast("long").alias("turn"),
-                                F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(assemble, schema)
+    of = F.pandas_udf(assemble, "ids array<int>, loss array<boolean>")
+    formatted = of(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
+    return conversations.select("conv_id", F.col("turn").cast("long").alias("turn"), formatted.alias("formatted")).select(
+        "conv_id", "turn", "formatted.ids", "formatted.loss")
 
 
 def read_turn(ids: np.ndarray, loss: np.ndarray, decode, first: int) -> tuple[str, str, str, str]:
@@ -79,7 +78,8 @@ def read_turn(ids: np.ndarray, loss: np.ndarray, decode, first: int) -> tuple[st
 def conversation_digests(turns: DataFrame, path: str) -> DataFrame:
     """Digests of each conversation, read back from its formatted turns.
 
-    Turns come in the order of ``turn``, equal ones in the order of their ids.
+    Turns come in the order of ``turn``, null first, and equal ones in the
+    order of their ids. Turns without a ``conv_id`` make one conversation.
     They are read one by one, so a conversation of any length fits in memory.
     """
 
@@ -111,7 +111,11 @@ def conversation_digests(turns: DataFrame, path: str) -> DataFrame:
         if state is not None:
             yield pd.DataFrame([result()], columns=names)
 
-    schema = (f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, "
+    schema = ("conv_id string, n_turns long, turns_sha256 string, "
               "loss_chars long, loss_sha256 string, formatted_chars long")
     names = [x.split()[0] for x in schema.split(", ")]
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "ids").mapInPandas(read, schema)
+    # Ids travel as strings: pandas would turn whole numbers beside a null into floating point.
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "ids").select(
+        F.col("conv_id").cast("string").alias("conv_id"), "ids", "loss")
+    return ordered.mapInPandas(read, schema).withColumn(
+        "conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))

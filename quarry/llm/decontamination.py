@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import materialize
 from quarry.sources.tables import table
 
 MIN_MATCH = 5
@@ -196,6 +196,30 @@ def _matches(texts: list[str | None], block: BenchmarkBlock, hasher: WordHasher,
         yield text, item, sum(n for _, _, n in found), len(found), len(wanted)
 
 
+def _blocks(benchmark: DataFrame, min_match: int) -> Iterator[Broadcast]:
+    """The benchmark in broadcast blocks of about ``BLOCK_CHARS`` characters."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna(subset=["text"])
+    chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    blocks = -(-chars // BLOCK_CHARS)
+    for b in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).collect()
+        if rows:
+            yield benchmark.sparkSession.sparkContext.broadcast(
+                BenchmarkBlock.build([(r["item"], r["text"]) for r in rows], min_match))
+
+
+def _searcher(block: BenchmarkBlock, min_coverage: float) -> Callable[[list[str | None]], list[tuple]]:
+    """A function that lists text, item, covered words, tiles and coverage for each item held by some texts."""
+    hasher, seen = WordHasher(), np.zeros(1 << 20, bool)
+    seen[block.seeds >> np.uint64(44)] = True
+
+    def search(texts: list[str | None]) -> list[tuple]:
+        return [(t, block.ids[i], n, k, n / size) for t, i, n, k, size in _matches(texts, block, hasher, seen)
+                if n >= min_coverage * size]
+
+    return search
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
                             min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, covered_words, tiles, coverage``.
@@ -205,40 +229,48 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_match: in
     null or empty texts, match nothing. Repeated rows each give their matches;
     only ids and texts are read of either table.
     """
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").dropna(subset=["text"])
-    chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    blocks = -(-chars // BLOCK_CHARS) or 1
-    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-              f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, "
-              "covered_words int, tiles int, coverage double")
-    out = spark.createDataFrame([], schema)
-    for b in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        if not rows:
-            continue
-        block = spark.sparkContext.broadcast(BenchmarkBlock.build([(r[0], r[1]) for r in rows], min_match))
-
-        def search(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
-            hasher, seen = WordHasher(), np.zeros(1 << 20, bool)
-            seen[block.value.seeds >> np.uint64(44)] = True
+    columns = ["doc_id", "item_id", "covered_words", "tiles", "coverage"]
+    # Ids travel as strings: pandas would turn whole numbers beside a null into floating point.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    schema = "doc_id string, item_id string, covered_words int, tiles int, coverage double"
+    out = docs.sparkSession.createDataFrame([], schema)
+    for block in _blocks(benchmark, min_match):
+
+        def passages(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
+            search = _searcher(block.value, min_coverage)
             for pdf in batches:
-                found = [(pdf["doc_id"].iloc[t], block.value.ids[i], n, k, n / size)
-                         for t, i, n, k, size in _matches(pdf["text"].tolist(), block.value, hasher, seen)
-                         if n >= min_coverage * size]
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "covered_words", "tiles", "coverage"])
+                names = pdf["doc_id"].tolist()
+                yield pd.DataFrame([(names[t], *found) for t, *found in search(pdf["text"].tolist())], columns=columns)
 
-        out = out.union(docs.select("doc_id", "text").mapInPandas(search, schema))
-    return out
+        out = out.union(rows.mapInPandas(passages, schema))
+    return out.withColumns({
+        "doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType),
+        "item_id": F.col("item_id").cast(benchmark.schema["item_id"].dataType)})
+
+
+def _is_clean(block: Broadcast, min_coverage: float, text: Column) -> Column:
+    """Whether a text holds no item of the block."""
+
+    def clean(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        search = _searcher(block.value, min_coverage)
+        for texts in parts:
+            out = np.ones(len(texts), bool)
+            out[[found[0] for found in search(texts.tolist())]] = False
+            yield pd.Series(out)
+
+    return F.pandas_udf(clean, "boolean")(text)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
+                      min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns.
 
-    A null ``doc_id`` cannot be named by a match, so its row stays.
+    Every row is judged by its own text, so null and repeated ids make no
+    difference, and no rows move between tasks.
     """
-    found = materialize(find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    for block in _blocks(benchmark, min_match):
+        docs = docs.where(_is_clean(block, min_coverage, F.col("text")))
+    return docs
 
 
 def document_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -195,11 +195,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group of near copies.
 
-    Rows that repeat a ``doc_id`` count as copies, and one of them stays.
+    Of rows that are repeated one stays. A row without a ``doc_id`` stays when
+    no other of its group has one. Different texts under one ``doc_id`` are
+    documents of their own.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = materialize(kept, "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), "text"), "row")
+    kept = materialize(groups.where("row = component_id").select("row").distinct(), "kept-documents")
+    return docs.join(kept, row == kept["row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

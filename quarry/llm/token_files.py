@@ -34,7 +34,7 @@ COMMON = re.compile("[\t\n\r -~¡¿«»À-ÿ‘’“”–—…€]*")
 LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[0-9]+| ?[^\s{LETTER}0-9]+|\s+(?!\S)|\s+")
 
-SEGMENT = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long, "
+SEGMENT = ("part int, segment int, doc_ids array<string>, lengths array<long>, n_ids long, "
            "block_lengths array<int>, block_sums array<long>, blocks array<binary>")
 
 
@@ -78,14 +78,15 @@ def write_token_files(docs: DataFrame, folder: str, path: str, key: str = "doc_i
     """Write the ids of all texts to ``folder``, ascending by ``key``.
 
     Each document ends with the id 0; a null or empty text has only that. Rows
-    that repeat a key are stored one after another, ordered by text.
+    that repeat a key are stored one after another, ordered by text; those
+    without a key come first.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part = library_encoder(path), TaskContext.get().partitionId()
         names, ids, size, segment = [], [], 0, 0
         for pdf in batches:
-            for name, own in zip(pdf["k"], encoder.encode(pdf["t"].tolist()), strict=True):
+            for name, own in zip(pdf["name"], encoder.encode(pdf["t"].tolist()), strict=True):
                 names.append(name)
                 ids.append(np.append(own, END_OF_DOCUMENT))
                 size += len(ids[-1])
@@ -95,8 +96,10 @@ def write_token_files(docs: DataFrame, folder: str, path: str, key: str = "doc_i
         if names:
             yield _segment(part, segment, names, ids)
 
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"))
-    rows.repartitionByRange("k").sortWithinPartitions("k", "t").mapInPandas(encode, SEGMENT).write.parquet(folder)
+    # Ids travel as strings: pandas would turn whole numbers beside a null into floating point.
+    rows = docs.select(F.col(key).alias("k"), F.col(key).cast("string").alias("name"), F.col(text).alias("t"))
+    rows.repartitionByRange("k").sortWithinPartitions("k", "t").select("name", "t").mapInPandas(
+        encode, SEGMENT).write.parquet(folder)
 
 
 def _segment(part: int, segment: int, names: list, ids: list[np.ndarray]) -> pd.DataFrame:
@@ -130,9 +133,9 @@ def read_token_files(spark: SparkSession, folder: str, columns: str, of_document
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_ids")
     begins = sizes.join(parts, "part").select("part", "segment", (within + F.col("part_start")).alias("begin"))
     documents = stored.mapInPandas(
-        decode, f"part int, segment int, doc_id long, inside long, n_tokens long, value {columns}")
+        decode, f"part int, segment int, doc_id string, inside long, n_tokens long, value {columns}")
     return documents.join(begins, ["part", "segment"]).select(
-        "doc_id", (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "value")
+        F.col("doc_id").cast("long").alias("doc_id"), (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "value")
 
 
 def ids_checksum(ids: np.ndarray) -> int:
