@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.web import in_webkit_range, url_domain, webkit_timestamp
 from quarry.operators.ranking import top_k, top_k_per_group
+from quarry.operators.sizing import materialize
 from quarry.sources.tables import table
 
 WEEK_START = dt.datetime(2020, 3, 14)
 WEEK_END = dt.datetime(2020, 3, 21)
 TOP_DOMAINS = 5
+SESSION_GAP = dt.timedelta(minutes=30)
+# Sessions are searched for in pieces of this length, so one busy profile is spread over tasks.
+SESSION_PIECE = dt.timedelta(days=1)
 # Log2 of the number of HLL buckets for distinct-profile estimates (about 0.8% error).
 PROFILE_SKETCH_LG_K = 14
 
@@ -139,6 +143,57 @@ def approx_domain_visitors(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("domain", F.hll_sketch_estimate("sketch").cast("double").alias("profiles"))
 
 
+def sessions(v: DataFrame, gap: dt.timedelta = SESSION_GAP, piece: dt.timedelta = SESSION_PIECE) -> DataFrame:
+    """Group visits (``profile_id, visit_time, domain``) of a profile that follow each other within ``gap``.
+
+    Each profile's time line is cut into pieces. A visit is compared with the
+    one before it in its piece, and the first of a piece with the end of the
+    piece before; the session running at a piece's start is carried over from
+    there in the same way.
+    """
+    micros = dt.timedelta(microseconds=1)
+    keys = ["profile_id", "piece"]
+    in_piece = Window.partitionBy(*keys).orderBy("visit_time")
+    by_piece = Window.partitionBy("profile_id").orderBy("piece")
+    v = v.withColumn("piece", F.floor(F.col("visit_time") / F.lit(piece // micros)))
+
+    def carried(pieces: DataFrame, value, name: str) -> DataFrame:
+        return pieces.select(F.col("profile_id").alias("_profile"), F.col("piece").alias("_piece"), value.alias(name))
+
+    def attach(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+        same = F.col("profile_id").eqNullSafe(F.col("_profile")) & F.col("piece").eqNullSafe(F.col("_piece"))
+        return rows.join(pieces, same, "left").drop("_profile", "_piece")
+
+    ends = v.groupBy(*keys).agg(F.max("visit_time").alias("end"))
+    before = F.coalesce(F.lag("visit_time").over(in_piece), F.col("end_before"))
+    first = before.isNull() | (F.col("visit_time") - before > F.lit(gap // micros))
+    marked = materialize(attach(v, carried(ends, F.lag("end").over(by_piece), "end_before")).withColumn(
+        "begin", F.when(first, F.col("visit_time"))), "session-starts")
+    begins = marked.groupBy(*keys).agg(F.max("begin").alias("begin"))
+    running = F.max("begin").over(by_piece.rowsBetween(Window.unboundedPreceding, -1))
+    begin = F.coalesce(F.max("begin").over(in_piece), F.col("begin_before"))
+    return attach(marked, carried(begins, running, "begin_before")).withColumn("begin", begin).groupBy(
+        "profile_id", "begin").agg(
+        webkit_timestamp(F.min("visit_time")).alias("started_at"), webkit_timestamp(F.max("visit_time")).alias("ended_at"),
+        F.count("*").alias("visits"), F.countDistinct("domain").alias("domains")).drop("begin")
+
+
+def browsing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile's visits in sessions, which end when no visit follows for 30 minutes."""
+    v = distinct_visits(visits(spark, root).select("visit_id", "url_id", "profile_id", "visit_time"))
+    return sessions(v.join(domains(urls(spark, root)), "url_id").select("profile_id", "visit_time", "domain"))
+
+
+def domain_referrals(spark: SparkSession, root: str) -> DataFrame:
+    """How often a visit to one domain led to a visit to another, or to the same."""
+    v = distinct_visits(visits(spark, root).select("visit_id", "url_id", "from_visit"))
+    known = materialize(v.join(domains(urls(spark, root)), "url_id").select("visit_id", "from_visit", "domain"),
+                        "visit-domains")
+    led = known.where("from_visit <> 0 AND from_visit <> visit_id").select("from_visit", F.col("domain").alias("to_domain"))
+    origin = known.select(F.col("visit_id").alias("from_visit"), F.col("domain").alias("from_domain"))
+    return led.join(origin, "from_visit").groupBy("from_domain", "to_domain").agg(F.count("*").alias("visits"))
+
+
 # --------------------------------------------------------------------- job
 
 def run_domain_reports(spark: SparkSession, root: str, counts_path: str, top_path: str,
@@ -182,3 +237,24 @@ SELECT * FROM (
   FROM (SELECT v.profile_id, {_DOMAIN} AS domain, count(DISTINCT visit_id) AS visits
         FROM visits v JOIN urls u USING (url_id) WHERE {_WEEK} GROUP BY 1, 2)
 ) WHERE rank <= 5"""
+BROWSING_SESSIONS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT visit_id, url_id, profile_id, visit_time FROM visits
+), named AS (
+  SELECT v.profile_id, visit_time, {_VISITED_AT} AS visited_at, {_DOMAIN} AS domain FROM v JOIN urls u USING (url_id)
+), gaps AS (
+  SELECT *, visit_time - lag(visit_time) OVER (PARTITION BY profile_id ORDER BY visit_time) AS gap FROM named
+), numbered AS (
+  SELECT *, sum(CASE WHEN gap <= 1800000000 THEN 0 ELSE 1 END)
+            OVER (PARTITION BY profile_id ORDER BY visit_time ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps
+)
+SELECT profile_id, min(visited_at) AS started_at, max(visited_at) AS ended_at, count(*) AS visits,
+       count(DISTINCT domain) AS domains
+FROM numbered GROUP BY profile_id, session"""
+DOMAIN_REFERRALS_SQL = f"""
+WITH v AS (SELECT DISTINCT visit_id, url_id, from_visit FROM visits),
+named AS (SELECT visit_id, from_visit, {_DOMAIN} AS domain FROM v JOIN urls u USING (url_id))
+SELECT a.domain AS from_domain, b.domain AS to_domain, count(*) AS visits
+FROM named a JOIN named b ON b.from_visit = a.visit_id
+WHERE b.from_visit <> 0 AND a.visit_id <> b.visit_id GROUP BY 1, 2"""

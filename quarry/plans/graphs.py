@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as gr
 from quarry.operators.components import connected_components
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.operators.sizing import materialize
+from quarry.operators.skew import salted_join
 from quarry.sources.tables import table
 
 HUBS = 5
+SUGGESTIONS = 5
 FOLLOW = "follow"
 
 
@@ -111,6 +113,24 @@ def run_social_graph_report(spark: SparkSession, root: str, output: str) -> int:
     return count_follow_edges(spark, root).first()["n"]
 
 
+def suggested_follows(spark: SparkSession, root: str) -> DataFrame:
+    """The five accounts that each member's followed accounts follow most, and the member has no edge to."""
+    g = social_graph(spark, root)
+    follows = materialize(g.edges.where((F.col("relationship") == FOLLOW) & (F.col("src") != F.col("dst"))).select(
+        "src", "dst").distinct(), "follows")
+    members = g.vertices.select("id").distinct()
+    mine = materialize(follows.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(
+        members, "id", "left_semi"), "followed")
+    theirs = materialize(follows.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id")).join(
+        members.withColumnRenamed("id", "suggested_id"), "suggested_id", "left_semi"), "followed-next")
+    common = salted_join(mine, theirs, "via", "suggested_id").where("id <> suggested_id").groupBy(
+        "id", "suggested_id").agg(F.count("*").alias("n_common"))
+    known = g.edges.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id"))
+    new = common.join(known, ["id", "suggested_id"], "left_anti")
+    order = [F.col("n_common").desc(), F.col("suggested_id").asc()]
+    return top_k_per_group(new, ["id"], order, SUGGESTIONS).select("id", "rank", "suggested_id", "n_common")
+
+
 def friend_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each member's group of people connected by friend edges: its smallest id and its size."""
     ids = table(spark, root, "members").select("id").distinct()
@@ -192,3 +212,14 @@ links AS (
   UNION SELECT r.id, l.b FROM reach r JOIN links l ON l.a = r.other
 )
 SELECT id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY id"""
+SUGGESTED_FOLLOWS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM follows WHERE relationship = 'follow' AND src <> dst),
+common AS (
+  SELECT a.src AS id, b.dst AS suggested_id, count(*) AS n_common FROM f a JOIN f b ON a.dst = b.src
+  WHERE a.src <> b.dst AND a.src IN (SELECT id FROM members) AND b.dst IN (SELECT id FROM members) GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY n_common DESC, suggested_id) AS INTEGER) AS rank,
+         suggested_id, n_common
+  FROM common c WHERE NOT EXISTS (SELECT 1 FROM follows k WHERE k.src = c.id AND k.dst = c.suggested_id)
+) WHERE rank <= 5"""

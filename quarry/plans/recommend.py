@@ -144,6 +144,18 @@ def recommendation_holdout_error(spark: SparkSession, root: str) -> DataFrame:
     return holdout_error(rating_matrix(spark, root))
 
 
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of users who get any recommendation, and number of different movies recommended."""
+    r = rating_matrix(spark, root)
+    listed = sim.top_recommendations(_predictions(r), RESULTS).select("user_id", "movie_id", F.col("user_id").alias("listed"))
+    everyone = r.select("user_id", F.lit(None).cast("long").alias("movie_id"), F.lit(None).cast("long").alias("listed"))
+    counts = everyone.distinct().union(listed).agg(
+        F.countDistinct("user_id").alias("users"), F.countDistinct("listed").alias("users_with_list"),
+        F.countDistinct("movie_id").alias("movies_recommended"))
+    return counts.select("users", "users_with_list", F.try_divide("users_with_list", "users").alias("user_share"),
+                         "movies_recommended")
+
+
 # --------------------------------------------------------------------- job
 
 def run_movie_recommendations(
@@ -240,3 +252,7 @@ RECOMMEND_UNSEEN_SQL = f"WITH {_chain_sql(exclude_seen=True)} SELECT * FROM recs
 RECOMMENDATIONS_FOR_USER_SQL = (
     f"WITH {_chain_sql()} SELECT rank, movie_id, title, score FROM recs WHERE user_id = {DEFAULT_USER}"
 )
+RECOMMENDATION_COVERAGE_SQL = f"""WITH {_chain_sql()}, everyone AS (SELECT count(DISTINCT user_id) AS users FROM matrix)
+SELECT users, count(DISTINCT user_id) AS users_with_list, count(DISTINCT user_id) / nullif(users, 0) AS user_share,
+       count(DISTINCT movie_id) AS movies_recommended
+FROM everyone LEFT JOIN top ON true GROUP BY users"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import MIN_TOKEN_CHARS_EXCLUSIVE, long_lowercase_tokens as _tokens, tokens_only
 from quarry.operators.heavy_hitters import approx_top_items
 from quarry.operators.ranking import top_k, top_k_per_group
+from quarry.operators.sizing import materialize
 from quarry.sources.tables import table
 from quarry.sources.text import read_text_lines
 
@@ -53,12 +54,25 @@ def textbook_top_words(spark: SparkSession, root: str) -> DataFrame:
     return top_words(book_lines(spark, root))
 
 
-def top_words_per_book(spark: SparkSession, root: str) -> DataFrame:
-    """The five commonest long words of each book file."""
-    counts = _tokens(book_lines(spark, root), keep=("file_name",)).groupBy(
+def _counts_per_book(spark: SparkSession, root: str) -> DataFrame:
+    return _tokens(book_lines(spark, root), keep=("file_name",)).groupBy(
         "file_name", F.col("token").alias("word")
     ).agg(F.count("*").alias("n"))
-    ranked = top_k_per_group(counts, ["file_name"], [F.col("n").desc(), F.col("word").desc()], TOP_WORDS)
+
+
+def distinctive_words_per_book(spark: SparkSession, root: str) -> DataFrame:
+    """The five words of each book that are frequent there and found in few other books."""
+    counts = materialize(_counts_per_book(spark, root), "words-per-book")
+    books = counts.agg(F.countDistinct("file_name")).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("d"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(float(books)) / F.col("d")))
+    order = [F.round("score", 9).desc(), F.col("n").desc(), F.col("word").desc()]
+    return top_k_per_group(scored, ["file_name"], order, TOP_WORDS).select("file_name", "rank", "word", "n", "score")
+
+
+def top_words_per_book(spark: SparkSession, root: str) -> DataFrame:
+    """The five commonest long words of each book file."""
+    ranked = top_k_per_group(_counts_per_book(spark, root), ["file_name"], [F.col("n").desc(), F.col("word").desc()], TOP_WORDS)
     return ranked.select("file_name", "rank", "word", "n")
 
 
@@ -110,3 +124,13 @@ SELECT * FROM (
   SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY n DESC, word DESC) AS INTEGER) AS rank,
          word, n FROM per_book
 ) WHERE rank <= 5"""
+DISTINCTIVE_WORDS_PER_BOOK_SQL = f"""WITH {TOKENS_SQL}, per_book AS (
+  SELECT file_name, token AS word, count(*) AS n FROM tokens GROUP BY file_name, token
+), scored AS (
+  SELECT *, n * ln((SELECT count(DISTINCT file_name) FROM per_book) / count(*) OVER (PARTITION BY word)) AS score
+  FROM per_book
+)
+SELECT * FROM (
+  SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(score, 9) DESC, n DESC, word DESC)
+                         AS INTEGER) AS rank, word, n, score FROM scored
+) WHERE rank <= 5"""

@@ -51,6 +51,11 @@ CASES = [
     (browsing.weekly_top_domains, browsing.WEEKLY_TOP_DOMAINS_SQL),
     (browsing.daily_domain_visits, browsing.DAILY_DOMAIN_VISITS_SQL),
     (browsing.top_domains_per_profile, browsing.TOP_DOMAINS_PER_PROFILE_SQL),
+    (browsing.browsing_sessions, browsing.BROWSING_SESSIONS_SQL),
+    (browsing.domain_referrals, browsing.DOMAIN_REFERRALS_SQL),
+    (words.distinctive_words_per_book, words.DISTINCTIVE_WORDS_PER_BOOK_SQL),
+    (recommend.recommendation_coverage, recommend.RECOMMENDATION_COVERAGE_SQL),
+    (graphs.suggested_follows, graphs.SUGGESTED_FOLLOWS_SQL),
     (graphs.route_degree_report, graphs.ROUTE_DEGREE_REPORT_SQL),
     (graphs.route_in_degrees, graphs.ROUTE_IN_DEGREES_SQL),
     (graphs.route_out_degrees, graphs.ROUTE_OUT_DEGREES_SQL),
