@@ -201,8 +201,10 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     groups = near_duplicate_groups(docs.select(row.alias("row"), "text"), "row")
-    kept = materialize(groups.where("row = component_id").select("row").distinct(), "kept-documents")
-    return docs.join(kept, row == kept["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = materialize(groups.where("row = component_id").select(F.col("row").alias("_row")).distinct(), "kept-documents")
+    # Join and removal of repeats share one key of one type, so texts are shuffled once.
+    keyed = docs.withColumn("_row", row.cast(kept.schema["_row"].dataType))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
