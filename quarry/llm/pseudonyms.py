@@ -22,9 +22,10 @@ EXAMPLE_KEY = "example key, not secret"
 FIRST_DATE = "1900-01-01"
 DATE_HALF = 270  # dates are permuted within 270 * 270 days from FIRST_DATE, to August 2099
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-SECRET = (r"(?i:(?<![A-Za-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\x22']?\s{0,3}[=:]\s{0,3}"
-          r"[\x22']?)[A-Za-z0-9+/_=-]{16,}+")
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+SECRET_NAME = (r"(?i:(?<![A-Za-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
+               r"[\x22']?\s{0,3}[=:]\s{0,3}[\x22']?)")
+SECRET = SECRET_NAME + "[A-Za-z0-9+/_=-]{16,}+"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])"
@@ -144,7 +145,7 @@ def _email(key: str, found: Column) -> Column:
 
 def _secret(key: str, found: Column) -> Column:
     """The name before the credential stays; the value becomes hex digits, at most 64."""
-    value = F.regexp_extract(found, r"[A-Za-z0-9+/_=-]{16,}$", 0)
+    value = F.regexp_extract(found, f"^{SECRET_NAME}(.*)$", 1)
     digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit("secret"), value), 256)
     return F.concat(F.left(found, F.length(found) - F.length(value)), F.left(digest, F.length(value)))
 
