@@ -166,6 +166,27 @@ def attach_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select("user_id", "rank", "movie_id", "title", "score")
 
 
+def find_neighbors(
+    r: DataFrame,
+    *,
+    min_common: int = 10,
+    k: int = 200,
+    users: DataFrame | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Top neighbours of all users, or of ``users`` only, as a stored table.
+
+    Both the ratings to pair and the result are stored: the joins that read
+    them measure them first, and would otherwise compute them again.
+    """
+    pruned = materialize(users_with_min_movies(r, min_common), "paired-ratings")
+    if users is None:
+        sym = symmetrize(user_cosine(pruned, rows_per_bucket))
+    else:
+        sym = similarities_for_users(pruned, users, rows_per_bucket)
+    return materialize(top_neighbors(sym, min_common, k), "neighbors")
+
+
 def recommend(
     r: DataFrame,
     movies: DataFrame,
@@ -182,14 +203,20 @@ def recommend(
     With ``users``, only those users' lists are computed; their neighbours
     still come from every user.
     """
-    pruned = users_with_min_movies(r, min_common)
-    if users is None:
-        sym = symmetrize(user_cosine(pruned, rows_per_bucket))
-    else:
-        sym = similarities_for_users(pruned, users, rows_per_bucket)
-    # Stored once: the neighbour join measures it before it runs, and a
-    # stored table keeps that from recomputing the pair similarities.
-    neighbors = materialize(top_neighbors(sym, min_common, k), "neighbors")
+    neighbors = find_neighbors(r, min_common=min_common, k=k, users=users, rows_per_bucket=rows_per_bucket)
+    return recommend_from(neighbors, r, movies, n=n, exclude_seen=exclude_seen, rows_per_bucket=rows_per_bucket)
+
+
+def recommend_from(
+    neighbors: DataFrame,
+    r: DataFrame,
+    movies: DataFrame,
+    *,
+    n: int = 30,
+    exclude_seen: bool = False,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Recommendation lists of the users who have rows in ``neighbors``."""
     pred = predict_ratings(neighbor_ratings(neighbors, r, rows_per_bucket))
     if exclude_seen:
         pred = exclude_rated(pred, r)

@@ -6,7 +6,12 @@ from quarry.operators import similarity as sim
 from quarry.plans.browsing import daily_counts_from
 from quarry.plans.words import count_words
 from quarry.streaming.ratings import ingested_ratings, quarantined_lines, start_rating_ingest
-from quarry.streaming.recommendations import recommendations_version, start_incremental_recommendations
+from quarry.streaming.recommendations import (
+    REC_SCHEMA,
+    affected_users,
+    recommendations_version,
+    start_incremental_recommendations,
+)
 from quarry.streaming.visits import current_daily_domain_visits, start_daily_domain_visits
 from quarry.streaming.words import current_word_counts, start_word_counts
 from tests.helpers import EXAMPLE_RATINGS
@@ -82,21 +87,41 @@ def test_incremental_recommendations_equal_full_run(spark, tmp_path):
                                    "movie_id bigint, title string")
     early = [r for r in EXAMPLE_RATINGS if r[0] in (1, 2)]
     late = [r for r in EXAMPLE_RATINGS if r[0] not in (1, 2)] + [(1, 40, 2.0)]
+    again = [(2, 10, 0.5), (7, 20, 3.0), (7, 40, 1.0)]  # a movie rated once more, and a new user
 
     def lines(rows):
         return ["userId,movieId,rating"] + [f"{u},{m},{r}" for u, m, r in rows]
 
     def run():
-        start_incremental_recommendations(spark, src, movies, f"{out}/r", f"{out}/t", f"{out}/ck",
+        start_incremental_recommendations(spark, src, movies, f"{out}/r", f"{out}/n", f"{out}/t", f"{out}/ck",
                                           min_common=1, k=2, n=3).awaitTermination()
 
     _write(src, "a.csv", lines(early))
     run()
     _write(src, "b.csv", lines(late))
     run()
-    r = spark.createDataFrame(early + late, "user_id bigint, movie_id bigint, rating double")
+    _write(src, "c.csv", lines(again))
+    run()
+    r = spark.createDataFrame(early + late + again, "user_id bigint, movie_id bigint, rating double")
     want = sim.recommend(sim.mean_ratings(r), movies, min_common=1, k=2, n=3)
     got = recommendations_version(spark, f"{out}/t")
     cols = ["user_id", "rank", "movie_id", "title", "score"]
     assert _rows(got.select(*cols)) == _rows(want.select(*cols))
     assert got.count() > 0
+
+
+def test_new_ratings_affect_raters_of_the_movie_and_those_with_a_changed_neighbour(spark):
+    r = spark.createDataFrame([(1, 10), (2, 10), (1, 20), (3, 20), (4, 20), (5, 30)], "user_id long, movie_id long")
+    neighbors = spark.createDataFrame([(3, 1), (4, 3), (2, 1)], "user_id long, neighbor_id long")
+    fresh = r.where("user_id = 1 and movie_id = 10")
+    assert _rows(affected_users(r, fresh, neighbors)) == [(1,), (2,), (3,)]
+
+
+def test_newest_version_may_be_empty(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert recommendations_version(spark, table).count() == 0
+    rows = spark.createDataFrame([(1, 1, 10, "Ten", 3.5)], REC_SCHEMA)
+    rows.write.parquet(f"{table}/version=9")
+    rows.limit(0).write.parquet(f"{table}/version=10")
+    assert recommendations_version(spark, table).count() == 0
+    assert recommendations_version(spark, table, before=10).count() == 1
