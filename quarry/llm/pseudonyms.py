@@ -160,14 +160,11 @@ def pseudonym(key: str, found: Column) -> Column:
 
 
 def pseudonymize(text: Column, key: str) -> Column:
-    """``text`` with personal data replaced; null stays null, texts without any stay as they are.
-
-    All that is replaced holds a digit or an @, so other texts are not searched.
-    """
+    """``text`` with personal data replaced; null stays null, texts without any stay as they are."""
     gaps, found = F.split(text, ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     new = F.transform(found, lambda x: pseudonym(key, x))
     joined = F.array_join(F.zip_with(gaps, new, lambda gap, x: F.concat(gap, F.coalesce(x, F.lit("")))), "")
-    return F.when(text.rlike("[0-9@]"), joined).otherwise(text)
+    return F.when(text.rlike(ANY), joined).otherwise(text)
 
 
 def pseudonymize_documents(docs: DataFrame, key: str = EXAMPLE_KEY, text: str = "text") -> DataFrame:

@@ -55,7 +55,8 @@ def luhn(digits):
     ("4111 1111 1111 1111", r"\d{4} \d{4} \d{4} \d{4}"), ("+1 (017) 555-7713", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     ("233.254.104.120", r"\d+(\.\d+){3}"), ("2020-02-29", r"\d{4}-\d\d-\d\d"), ("29/02/2020", r"\d\d/\d\d/\d{4}"),
     ("für.20@mail9.example.com", r"user-\w+@example\.org"), ('token = "ffc3105535f423f352535e4a"', r'token = "\w{24}"'),
-    ("api_key=ffc3105535f423f352535e4a", r"api_key=[0-9a-f]{24}"), ("me@a" + ".b" * 20_000, r"user-\w+@example\.org"),
+    ("api_key=ffc3105535f423f352535e4a", r"api_key=[0-9a-f]{24}"),
+    ("password: correct-horse-battery-staple", r"password: [0-9a-f]{28}"), ("me@a" + ".b" * 20_000, r"user-\w+@example\.org"),
 ])
 def test_values_keep_their_form_and_link(spark, found, form):
     rows = spark.createDataFrame([(1, f"See {found}, ok."), (2, f"{found}\n{found}")], "doc_id long, text string")
