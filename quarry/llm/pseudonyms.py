@@ -11,6 +11,8 @@ expressions over the single row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,12 @@ SECRET = SECRET_NAME + "[A-Za-z0-9+/_=-]{16,}+"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
-ANY = "|".join((EMAIL, SECRET, PHONE, IP, DATE, CARD))
+# Numbers side by side, up to the next address or date. What they hold is told apart by _numbers.
+NUMBERS = rf"(?<![\w-])(?<!\d\.)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{IP}|{DATE})\d++)*+"
+ANY = "|".join((EMAIL, SECRET, PHONE, IP, DATE, NUMBERS))
+
+CARD_LENGTHS = (16, 15, 14, 19, 18, 17, 13)  # the most usual first
+USUAL_CARD = r"^(?:\d+|\d{4}(?:\D\d{4}){3}|\d{4}\D\d{6}\D\d{4,5})$"
 
 
 def _prf(key: str, *parts: Column) -> Column:
@@ -95,16 +101,84 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(places, F.lit(0), add) % 10
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _replace(text: Column, pattern: str, new: Callable[[Column], Column],
+             between: Callable[[Column], Column] = lambda gap: gap) -> Column:
+    """``text`` with ``new`` of each match of ``pattern`` and ``between`` of each gap."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.array_join(F.zip_with(
+        F.transform(F.split(text, pattern), between), F.transform(found, new),
+        lambda gap, x: F.concat(gap, F.coalesce(x, F.lit("")))), "")
+
+
 def _card(key: str, found: Column) -> Column:
-    """A card number with a valid check digit; other digit strings stay as they are."""
-    digits = _digits(found)
-    payload = F.left(digits, F.length(digits) - 1)
+    """A card number with new digits and a valid check digit."""
 
     def with_check_digit(new):
         return F.concat(new, ((10 - luhn_sum(new, 0)) % 10).cast("string"))
 
-    replaced = F.transform(F.array(permute_digits(key, "card", payload)), with_check_digit)[0]
-    return F.when(luhn_sum(digits, 1) == 0, _into_form(found, replaced)).otherwise(found)
+    payload = F.regexp_replace(found, r"\D|\d\D*$", "")
+    return _into_form(found, _let(_let(payload, lambda x: permute_digits(key, "card", x)), with_check_digit))
+
+
+def _card_form(length: int, mark: str = "") -> str:
+    """Pattern of a card number: one group of digits, or groups of three and more with one kind of separator."""
+    grouped = "|".join(rf"\d(?:{s}{mark}(?=\d{{3}})\d|\d){{{length - 1}}}" for s in " -")
+    return rf"(?=\d{{3}})(?:{grouped})(?!\d)"
+
+
+def _mark(length: int, usual: Column | bool) -> Column:
+    """Letter for a card number of ``length`` digits, a capital one for the usual groupings."""
+    letter = chr(ord("a") + length - min(CARD_LENGTHS))
+    return F.when(usual, letter.upper()).otherwise(letter)
+
+
+def _marked_cards(numbers: Column) -> Column:
+    """``numbers`` with a letter before each group of digits that begins a valid card number."""
+    groups = F.regexp_extract_all(numbers, F.lit(r"\d+\D*"), F.lit(0))
+    begun = [F.regexp_extract_all(numbers, F.lit(rf"(?=({_card_form(n)})?)\d+"), F.lit(1)) for n in CARD_LENGTHS]
+
+    def marked(row):
+        marks = [F.when((row[str(i)] != "") & (luhn_sum(_digits(row[str(i)]), 1) == 0),
+                        _mark(n, row[str(i)].rlike(USUAL_CARD))) for i, n in enumerate(CARD_LENGTHS)]
+        return F.concat(F.coalesce(*marks, F.lit("")), row["group"])
+
+    named = [x.alias(str(i)) for i, x in enumerate(begun)]
+    return F.array_join(F.transform(F.arrays_zip(groups.alias("group"), *named), marked), "")
+
+
+def _marked_form() -> str:
+    """Pattern of the marked card numbers. An unusual grouping gives way to a usual one that begins inside it."""
+    forms = []
+    for n in CARD_LENGTHS:
+        letter = chr(ord("a") + n - min(CARD_LENGTHS))
+        forms += [letter.upper() + _card_form(n, "[a-zA-Z]?"), letter + _card_form(n, "[a-z]?")]
+    return "|".join(forms)
+
+
+def _numbers(key: str, found: Column) -> Column:
+    """Numbers side by side, with the card numbers among them replaced.
+
+    A card number begins and ends with a group of digits and has a valid check
+    digit. Groups of one or two digits count as parts of one only if no other
+    number stands beside it, since a tenth of all digit strings pass the check
+    and tables of small numbers would be changed.
+    """
+    digits = _digits(found)
+    alone = F.length(digits).between(min(CARD_LENGTHS), max(CARD_LENGTHS)) & (luhn_sum(digits, 1) == 0)
+
+    def plain(part):
+        return F.regexp_replace(part, "[a-zA-Z]", "")
+
+    def replaced(marked):
+        cards = _replace(marked, _marked_form(), lambda x: _card(key, plain(x)), plain)
+        return F.when(marked != found, cards).when(alone, _card(key, found)).otherwise(found)
+
+    return _let(_marked_cards(found), replaced)
 
 
 def _phone(key: str, found: Column) -> Column:
@@ -153,7 +227,7 @@ def _secret(key: str, found: Column) -> Column:
 def pseudonym(key: str, found: Column) -> Column:
     """Replacement for one match of ``ANY``."""
     kinds = ((EMAIL, _email), (SECRET, _secret), (PHONE, _phone), (IP, _ip), (DATE, _date))
-    out = _card(key, found)
+    out = _numbers(key, found)
     for pattern, replace in reversed(kinds):
         out = F.when(found.rlike(f"^(?:{pattern})$"), replace(key, found)).otherwise(out)
     return out
@@ -161,10 +235,7 @@ def pseudonym(key: str, found: Column) -> Column:
 
 def pseudonymize(text: Column, key: str) -> Column:
     """``text`` with personal data replaced; null stays null, texts without any stay as they are."""
-    gaps, found = F.split(text, ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    new = F.transform(found, lambda x: pseudonym(key, x))
-    joined = F.array_join(F.zip_with(gaps, new, lambda gap, x: F.concat(gap, F.coalesce(x, F.lit("")))), "")
-    return F.when(text.rlike(ANY), joined).otherwise(text)
+    return F.when(text.rlike(ANY), _replace(text, ANY, lambda x: pseudonym(key, x))).otherwise(text)
 
 
 def pseudonymize_documents(docs: DataFrame, key: str = EXAMPLE_KEY, text: str = "text") -> DataFrame:

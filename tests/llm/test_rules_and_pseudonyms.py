@@ -70,6 +70,19 @@ def test_values_keep_their_form_and_link(spark, found, form):
     assert other != first
 
 
+# The card numbers are invented for the test, too.
+def test_card_numbers_beside_other_numbers(spark):
+    a, b = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    texts = [a, b, f"{a} {b}", f"{a} 12/25", f"{a} 123", f"1234 {a} 99", f"{a} 10.1.2.3", "4111111111111111 123"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = [r.text for r in pseudonymize_documents(rows).orderBy("doc_id").collect()]
+    new_a, new_b = got[:2]
+    assert new_a != a and new_b != b and luhn(new_a.replace(" ", "")) and luhn(new_b.replace(" ", ""))
+    assert got[2:6] == [f"{new_a} {new_b}", f"{new_a} 12/25", f"{new_a} 123", f"1234 {new_a} 99"]
+    assert got[6].startswith(f"{new_a} ") and not got[6].endswith(" 10.1.2.3")
+    assert got[7] == new_a.replace(" ", "") + " 123"
+
+
 def test_other_texts_stay(spark):
     texts = [None, "", "x" * 300_000, "version 1.2.3 of 2020-02-31", "order 4111111111111112", "999.1.1.1", "a @ b 17"]
     rows = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, found string")
