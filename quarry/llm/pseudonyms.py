@@ -7,6 +7,11 @@ permutation: different values stay different, and one value gets the same
 pseudonym in every document. Addresses and credentials, which have no fixed
 range of values, get keyed hashes in their format. All of it is Spark
 expressions over the single row.
+
+Telephone numbers are found in the usual groupings of North America, France,
+Germany, Spain and Britain, and of any country after a + or 00. Not found are
+local numbers without an area code, undivided ones that begin with neither 0
+nor +, and dates with a month's name or a year of two digits.
 """
 
 from __future__ import annotations
@@ -28,11 +33,32 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-
 SECRET_NAME = (r"(?i:(?<![A-Za-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
                r"[\x22']?\s{0,3}[=:]\s{0,3}[\x22']?)")
 SECRET = SECRET_NAME + "[A-Za-z0-9+/_=-]{16,}+"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])"
+DATE = ("(?<![\\w/-])(?<!\\d\\.)(?:" + "|".join(
+    rf"\d{{4}}{s}\d{{2}}{s}\d{{2}}|\d{{1,2}}{s}\d{{1,2}}{s}\d{{4}}" for s in ("-", "/", r"\.")) + r")(?![\w/-]|\.\d)")
+
+# A digit of a telephone number, after a separator or none. Where the length varies, none is
+# taken from an address, a date or a card number that follows.
+EACH = r"(?: ?[()/] ?|[ .-])?\d"
+CARD_NEXT = r"(?<!\d)(?:\d{13}|\d{4}(?:[ -]\d{4}){3}(?![ -]?\d{4})|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d))"
+NEXT = rf"(?: ?[()/] ?|[ .-])?(?!{IP}|{DATE}|{CARD_NEXT})\d"
+# After the + or 00: North America, then France and Spain, Britain, and all others.
+ABROAD = (rf"(?:1(?:{EACH}){{10}}|3[34](?: ?\(0\))?(?:{EACH}){{9}}|44(?: ?\(0\))?(?:{EACH}){{10}}"
+          rf"|\d(?:{EACH}){{7,12}}?(?=[ -]{CARD_NEXT})|\d(?:{NEXT}){{7,12}})(?!\d)")
+PHONE = rf"(?<![\w+])\+{ABROAD}|(?<!\w)\((?:\d{{3}}\) ?\d{{3}}[ .-]?\d{{4}}|0[1-9]\d{{0,3}}\)(?:{NEXT}){{5,9}})(?!\d)"
+LOCAL_PHONE = r"(?<!\d)(?<!\d[./-])(?:00" + ABROAD + "|(?:" + "|".join([
+    *(rf"(?:1{s})?\d{{3}}{s}\d{{3}}{s}\d{{4}}" for s in (" ", r"\.", "-")),  # 555-123-4567
+    *(rf"0[1-9](?:{s}\d\d){{4}}" for s in ("", " ", r"\.", "-")),  # 01 23 45 67 89
+    *(rf"[6-9]\d\d{s}\d{{3}}{s}\d{{3}}|[6-9]\d\d(?:{s}\d\d){{3}}|9\d{s}\d{{3}}{s}\d\d{s}\d\d" for s in " -"),  # 612 345 678
+    rf"0[1-9](?:{NEXT}){{7,10}}",  # 030 12345678, 020 7946 0958
+]) + r")(?!\d))"
+# What stays of a telephone number: the country code, or the 0 or 1 dialled before an area code.
+PHONE_START = (r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?"
+               r"|1(?=[ .-])|0|\(0(?!\d\d\) ?\d{3}-\d{4}$))")
+
 # Numbers side by side, up to the next address or date. What they hold is told apart by _numbers.
-NUMBERS = rf"(?<![\w-])(?<!\d\.)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{IP}|{DATE})\d++)*+"
+NUMBERS = (rf"(?<![\w-])(?<!\d\.)(?=\d(?:(?: ?/ ?|[ .-])?\d){{8}})"
+           rf"\d++(?:(?: ?/ ?|[ .-])(?!{IP}|{DATE})\d++)*+")
 ANY = "|".join((EMAIL, SECRET, PHONE, IP, DATE, NUMBERS))
 
 CARD_LENGTHS = (16, 15, 14, 19, 18, 17, 13)  # the most usual first
@@ -161,7 +187,7 @@ def _marked_form() -> str:
 
 
 def _numbers(key: str, found: Column) -> Column:
-    """Numbers side by side, with the card numbers among them replaced.
+    """Numbers side by side, with the card and telephone numbers among them replaced.
 
     A card number begins and ends with a group of digits and has a valid check
     digit. Groups of one or two digits count as parts of one only if no other
@@ -169,23 +195,26 @@ def _numbers(key: str, found: Column) -> Column:
     and tables of small numbers would be changed.
     """
     digits = _digits(found)
-    alone = F.length(digits).between(min(CARD_LENGTHS), max(CARD_LENGTHS)) & (luhn_sum(digits, 1) == 0)
+    alone = found.rlike(r"^[\d -]+$") & F.length(digits).between(min(CARD_LENGTHS), max(CARD_LENGTHS)) & (luhn_sum(digits, 1) == 0)
 
     def plain(part):
         return F.regexp_replace(part, "[a-zA-Z]", "")
 
+    def phones(part):
+        return F.when(part.rlike(LOCAL_PHONE), _replace(part, LOCAL_PHONE, lambda x: _phone(key, x))).otherwise(part)
+
     def replaced(marked):
-        cards = _replace(marked, _marked_form(), lambda x: _card(key, plain(x)), plain)
-        return F.when(marked != found, cards).when(alone, _card(key, found)).otherwise(found)
+        cards = _replace(marked, _marked_form(), lambda x: _card(key, plain(x)), lambda gap: _let(plain(gap), phones))
+        return F.when(marked != found, cards).when(alone, _card(key, found)).otherwise(phones(found))
 
     return _let(_marked_cards(found), replaced)
 
 
 def _phone(key: str, found: Column) -> Column:
-    """The last ten digits are permuted, the country code stays."""
-    digits = _digits(found)
-    return _into_form(found, F.concat(
-        F.left(digits, F.length(digits) - 10), permute_digits(key, "phone", F.right(digits, F.lit(10)))))
+    """All digits after ``PHONE_START`` are permuted, so a number gets one pseudonym with and without country code."""
+    start = F.regexp_extract(found, PHONE_START, 0)
+    rest = F.substr(found, F.length(start) + 1)
+    return F.concat(start, _into_form(rest, _let(_digits(rest), lambda x: permute_digits(key, "phone", x))))
 
 
 def _ip(key: str, found: Column) -> Column:
@@ -201,15 +230,23 @@ def _ip(key: str, found: Column) -> Column:
 
 
 def _date(key: str, found: Column) -> Column:
-    """Calendar dates within the permuted range; others, such as 2020-02-31, stay."""
+    """Calendar dates within the permuted range; others, such as 2020-02-31, stay.
 
-    def in_form(form):
-        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DATE).cast("date"))
+    Day and month are read in this order, or in the other if only that gives a date.
+    """
+    separator = F.regexp_extract(found, r"\D", 0)
+    short = found.rlike(r"(?<!\d)\d(?!\d)")
+
+    def in_form(form, padded):
+        day = F.datediff(F.try_to_timestamp(F.translate(found, "/.", "--"), F.lit(form)).cast("date"),
+                         F.lit(FIRST_DATE).cast("date"))
         half = F.lit(DATE_HALF).cast("long")
         new = F.date_add(F.lit(FIRST_DATE).cast("date"), permute(key, "date", day.cast("long"), half, half).cast("int"))
-        return F.when(day.between(0, DATE_HALF**2 - 1), F.date_format(new, form)).otherwise(found)
+        out = F.when(short, F.date_format(new, form)).otherwise(F.date_format(new, padded))
+        return F.when(day.between(0, DATE_HALF**2 - 1), F.replace(out, F.lit("-"), separator))
 
-    return F.when(found.contains("/"), in_form("dd/MM/yyyy")).otherwise(in_form("yyyy-MM-dd"))
+    return F.when(found.rlike(r"^\d{4}"), F.coalesce(in_form("yyyy-MM-dd", "yyyy-MM-dd"), found)).otherwise(
+        F.coalesce(in_form("d-M-yyyy", "dd-MM-yyyy"), in_form("M-d-yyyy", "MM-dd-yyyy"), found))
 
 
 def _email(key: str, found: Column) -> Column:
@@ -234,8 +271,12 @@ def pseudonym(key: str, found: Column) -> Column:
 
 
 def pseudonymize(text: Column, key: str) -> Column:
-    """``text`` with personal data replaced; null stays null, texts without any stay as they are."""
-    return F.when(text.rlike(ANY), _replace(text, ANY, lambda x: pseudonym(key, x))).otherwise(text)
+    """``text`` with personal data replaced; null stays null, texts without any stay as they are.
+
+    Numbers and dates hold a digit, e-mail addresses an @ and credentials a colon
+    or equals sign before them, so texts without any of these are not searched.
+    """
+    return F.when(text.rlike("[0-9@=:]"), _replace(text, ANY, lambda x: pseudonym(key, x))).otherwise(text)
 
 
 def pseudonymize_documents(docs: DataFrame, key: str = EXAMPLE_KEY, text: str = "text") -> DataFrame:

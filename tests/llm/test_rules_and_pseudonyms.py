@@ -83,6 +83,30 @@ def test_card_numbers_beside_other_numbers(spark):
     assert got[7] == new_a.replace(" ", "") + " 123"
 
 
+# So are the telephone numbers and dates. Each line holds one value in several forms.
+SAME = [
+    ["+33 1 23 45 67 89", "0033 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "0123456789"],
+    ["+49 30 12345678", "030 12345678", "030/12345678", "(030) 12345678"],
+    ["+34 612 34 56 78", "612 345 678", "612-34-56-78"], ["+44 20 7946 0958", "020 7946 0958"],
+    ["+1 555 123 4567", "555-123-4567", "(555) 123-4567", "555.123.4567", "1-555-123-4567"],
+    ["24.12.1985", "24/12/1985", "24-12-1985"], ["12/25/1985", "12.25.1985"], ["4.7.1985", "4/7/1985"],
+]
+
+
+def test_telephone_numbers_and_dates_in_many_forms(spark):
+    card = "4111 1111 1111 1111"
+    texts = [x for line in SAME for x in line]
+    beside = [f"{line[0]} {card}" for line in SAME] + [f"{card} {line[-1]}" for line in SAME]
+    rows = spark.createDataFrame(list(enumerate([*texts, *beside, card])), "doc_id long, text string").coalesce(1)
+    got = [r.text for r in pseudonymize_documents(rows).orderBy("doc_id").collect()]
+    new = dict(zip(texts, got, strict=False))
+    for line in SAME:
+        for x in line:
+            assert new[x] != x and re.sub(r"\d", "", new[x]) == re.sub(r"\d", "", x)
+        assert len({re.sub(r"\D", "", new[x])[-8:] for x in line}) == 1, line
+    assert got[len(texts):-1] == [f"{new[x[0]]} {got[-1]}" for x in SAME] + [f"{got[-1]} {new[x[-1]]}" for x in SAME]
+
+
 def test_other_texts_stay(spark):
     texts = [None, "", "x" * 300_000, "version 1.2.3 of 2020-02-31", "order 4111111111111112", "999.1.1.1", "a @ b 17"]
     rows = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, found string")
