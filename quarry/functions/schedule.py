@@ -27,4 +27,10 @@ def schedule_timestamp(date_text: Column, time_text: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes between two wall-clock times.
+
+    Counted from days and minutes of the day: a difference of timestamps would
+    gain or lose an hour where the session time zone changes its clocks.
+    """
+    minute = [(F.hour(t) * 60 + F.minute(t)).cast("bigint") for t in (start, end)]
+    return F.date_diff(F.to_date(end), F.to_date(start)) * 1440 + minute[1] - minute[0]

@@ -20,6 +20,18 @@ def test_delay_across_midnight(spark):
     assert got[3] == (dt.datetime(2020, 12, 31, 23, 50), None, None)
 
 
+def test_delay_does_not_depend_on_the_session_time_zone(spark):
+    # In New York the clocks go forward at 02:00 on 8 March 2020.
+    f = spark.createDataFrame([(1, "UM-1", "08/03/20", "01:30", "08/03/20", "02:30")],
+                              "row_id bigint, flight_no string, date string, time string, actual_date string, actual_time string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert schedule_times(f).first().delay == 60
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_md5_bucket_is_stable(spark):
     df = spark.range(0, 200).select(F.col("id").alias("k"))
     b1 = {r.k: r.b for r in df.select("k", md5_bucket(F.col("k")).alias("b")).collect()}
