@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
+from quarry.llm.pretokens import byte_letters
 from quarry.sources.tables import table
 
 VOCABULARY = "word_bpe_49k.json"
 NEVER = np.int64(1 << 40)
 CACHED_WORDS = 200_000
+CACHED_CHARS = 4_000_000
 PIECE_CHARS = 2_000_000
 
 # Characters whose case, class and normal form are the same in every Unicode version.
@@ -36,13 +39,6 @@ COMMON = re.compile("[\t\n\r -~¡¿«»À-ÿ‘’“”–—…€]*")
 COMMON_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 
-def byte_letters() -> list[str]:
-    """The printable letter that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(other)) for b in range(256)]
-
-
 class WordEncoder:
     """Encodes words with the merges of a tokenizer file whose tokens mark word ends."""
 
@@ -150,7 +146,7 @@ class _Index(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts, remembering the ids of up to ``CACHED_WORDS`` words."""
+    """Encodes whole texts, remembering the ids of words up to ``CACHED_WORDS`` and ``CACHED_CHARS``."""
 
     def __init__(self, path: str) -> None:
         self.words = WordEncoder(path)
@@ -159,7 +155,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index = _Index()
+        self.index, self.chars = _Index(), 0
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _split(self, text: str) -> list:
@@ -178,8 +174,9 @@ class TextEncoder:
         return out
 
     def _learn(self) -> None:
-        new = list(self.index)[len(self.counts):]
+        new = list(itertools.islice(self.index, len(self.counts), None))
         plain = [w if isinstance(w, bytes) else w.encode() if isinstance(w, str) else b"" for w in new]
+        self.chars += sum(map(len, plain))
         ids, counts = self.words.encode(plain)
         for i, w in enumerate(new):
             if isinstance(w, int):
@@ -192,7 +189,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text; null counts as empty."""
         for group in _groups(texts):
-            if len(self.index) > CACHED_WORDS:
+            if len(self.index) > CACHED_WORDS or self.chars > CACHED_CHARS:
                 self._forget()
             split = [self._split(x or "") for x in group]
             which = [np.fromiter(map(self.index.__getitem__, x), np.int64, len(x)) for x in split]

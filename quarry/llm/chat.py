@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.token_files import library_encoder
+from quarry.llm.pretokens import byte_level_encoder
 
 MARKS = ("### ", ": ", " </turn>\n")  # before the role, before the text, after the text
 CONTROL = re.compile(r"(\\*)(###|</turn>)")
@@ -43,12 +43,12 @@ def format_turns(conversations: DataFrame, path: str) -> DataFrame:
     """
 
     def assemble(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        encoder = library_encoder(path, specials_are_text=True)
+        encoder = byte_level_encoder(path, specials_are_text=True)
         first = encoder.library.get_vocab_size()
         role_mark, text_mark, end_mark = (np.array([first + i]) for i in range(len(MARKS)))
         for names, contents in parts:
-            roles = encoder.encode([escape(x) for x in names])
-            texts = encoder.encode([escape(x) for x in contents])
+            roles = (encoder.encode(escape(x)) for x in names)
+            texts = (encoder.encode(escape(x)) for x in contents)
             turns, begins, ends, at = [], [], [], 0
             for name, role, text in zip(names, roles, texts, strict=True):
                 turns.append(np.concatenate([role_mark, role, text_mark, text, end_mark]))
@@ -84,7 +84,7 @@ def conversation_digests(turns: DataFrame, path: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        library = library_encoder(path, specials_are_text=True).library
+        library = byte_level_encoder(path, specials_are_text=True).library
         first, current, state = library.get_vocab_size(), None, None
 
         def decode(ids):

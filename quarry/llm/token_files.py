@@ -7,9 +7,6 @@ and all their tokens as range-coded, checksummed blocks (``id_coder``).
 
 from __future__ import annotations
 
-import functools
-import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,62 +15,20 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quarry.llm.bpe import TextEncoder, vocabulary_path
+from quarry.llm.bpe import vocabulary_path
 from quarry.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
+from quarry.llm.pretokens import VOCABULARY, byte_level_encoder
 from quarry.operators.sizing import work_dir
 from quarry.sources.tables import table
 
-VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SEGMENT_IDS = 4_000_000
 
-# Characters of the same class in every Unicode version, and the vocabulary's word pattern for them.
-COMMON = re.compile("[\t\n\r -~¡¿«»À-ÿ‘’“”–—…€]*")
-LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[0-9]+| ?[^\s{LETTER}0-9]+|\s+(?!\S)|\s+")
-
 SEGMENT = ("part int, segment int, doc_ids array<string>, lengths array<long>, n_ids long, "
            "block_lengths array<int>, block_sums array<long>, blocks array<binary>")
 
 
-class LibraryEncoder(TextEncoder):
-    """Ids as the tokenizers library gives them, asked once for each different word of a task.
-
-    Texts with unusual characters or special tokens go to the library whole.
-    """
-
-    def __init__(self, path: str, specials_are_text: bool = False) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.library.encode_special_tokens = specials_are_text
-        self.special = re.compile("|".join(
-            re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()) or r"(?!)")
-        self._forget()
-
-    def _split(self, text: str) -> list[str]:
-        if COMMON.fullmatch(text) and not ("<|" in text and self.special.search(text)):
-            return WORDS.findall(text)
-        return [text]
-
-    def _learn(self) -> None:
-        new = list(self.index)[len(self.counts):]
-        found = [x.ids for x in self.library.encode_batch_fast(new, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.int32, counts.sum())
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
-        self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
-
-
-@functools.cache
-def library_encoder(path: str, specials_are_text: bool = False) -> LibraryEncoder:
-    """One encoder per Python worker."""
-    return LibraryEncoder(path, specials_are_text)
-
-
 def write_token_files(docs: DataFrame, folder: str, path: str, key: str = "doc_id", text: str = "text") -> None:
     """Write the ids of all texts to ``folder``, ascending by ``key``.
 
@@ -83,10 +38,10 @@ def write_token_files(docs: DataFrame, folder: str, path: str, key: str = "doc_i
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = library_encoder(path), TaskContext.get().partitionId()
+        encoder, part = byte_level_encoder(path), TaskContext.get().partitionId()
         names, ids, size, segment = [], [], 0, 0
         for pdf in batches:
-            for name, own in zip(pdf["name"], encoder.encode(pdf["t"].tolist()), strict=True):
+            for name, own in zip(pdf["name"], map(encoder.encode, pdf["t"]), strict=True):
                 names.append(name)
                 ids.append(np.append(own, END_OF_DOCUMENT))
                 size += len(ids[-1])
