@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from quarry.llm.bpe import vocabulary_path
-from quarry.llm.common_rows import is_common
+from quarry.llm.common_rows import MOST, join_counted
 from quarry.llm.pretokens import VOCABULARY, byte_level_encoder, sections
 from quarry.operators.sizing import materialize
 from quarry.sources.tables import table
@@ -32,7 +32,6 @@ from quarry.sources.tables import table
 PIECES = "piece_bpe_32k.model"
 SPACE_LETTER = "▁"  # stands for a space in pieces
 BATCH_CHARS = 500_000  # characters that are aligned at once
-COMMON_PAIRS = 500_000  # linked id pairs whose counts are broadcast
 
 
 class PieceEncoder:
@@ -204,7 +203,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.select("link", "n", (F.col("n") == most).alias("is_best"))
 
 
-def add_link_statistics(aligned: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:
+def add_link_statistics(aligned: DataFrame, common_pairs: int = MOST) -> DataFrame:
     """``aligned`` without ``links``, with their number, how many are the best of their B id, and the sum of their counts.
 
     The counts of the commonest links are broadcast. Only links beyond them
@@ -212,11 +211,8 @@ def add_link_statistics(aligned: DataFrame, common_pairs: int = COMMON_PAIRS) ->
     """
     rows = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
     counts = materialize(link_counts(rows), "link-counts")
-    common = is_common(counts, common_pairs)
-    links = rows.select("row", F.explode("links").alias("link")).join(
-        F.broadcast(counts.where(common)), "link", "left")
-    rare = links.where("n IS NULL").select("link", "row").join(counts.where(~common), "link")
-    sums = links.where("n IS NOT NULL").unionByName(rare).groupBy("row").agg(
+    links = join_counted(rows.select("row", F.explode("links").alias("link")), counts, ["link"], common_pairs)
+    sums = links.groupBy("row").agg(
         F.count("*").alias("n_links"), F.count_if("is_best").alias("n_best"), F.sum("n").alias("count_sum"))
     return rows.drop("links", *sums.columns[1:]).join(sums, "row", "left").drop("row").fillna(0, sums.columns[1:])
 

@@ -80,14 +80,15 @@ def frequent_lengths(texts: DataFrame, path: str, most: int = FREQUENT) -> dict[
     return {w: len(byte_level_encoder(path).encode_part(w)) for w in words}
 
 
-def count_tokens(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+def count_tokens(docs: DataFrame, path: str, text: str = "text", most: int = FREQUENT) -> DataFrame:
     """``docs`` with ``n_bytes`` of the text in UTF-8 and its ``n_tokens``.
 
     A null text counts as empty. The strings of special tokens count as one
     token each. The tokenizer file must be at ``path`` on every machine.
-    Columns of ``docs`` named like the new ones are replaced.
+    Columns of ``docs`` named like the new ones are replaced. ``most`` words
+    are looked up in the broadcast table at most.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs.select(text), path))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs.select(text), path, most))
 
     @F.pandas_udf("long")
     def length(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
