@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from quarry.functions.hashing import md5_bucket
+from quarry.operators import factors
 from quarry.operators import similarity as sim
-from quarry.operators.sizing import materialize
+from quarry.operators.sizing import materialize, work_dir
 from quarry.plans.ratings import (
     MOVIE_PARSE_SQL,
     RATING_PARSE_SQL,
@@ -121,15 +122,20 @@ def recommendations_for_user(spark: SparkSession, root: str, user_id: int = DEFA
     return recs.where(F.col("user_id") == F.lit(user_id)).select("rank", "movie_id", "title", "score")
 
 
+def kept_and_held(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``r`` in two stored parts: pairs to learn from, and pairs to predict."""
+    pair = F.concat_ws(",", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
+    marked = materialize(r.withColumn("kept", md5_bucket(pair) < KEPT_BUCKETS), "holdout-ratings")
+    return marked.where("kept").drop("kept"), marked.where("NOT kept").drop("kept")
+
+
 def holdout_error(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS) -> DataFrame:
     """Error of predicted scores on ratings that the recommender did not see.
 
     A hash of user and movie keeps 70 % of the pairs of ``r``; the scores come
     from these alone and are compared with the others.
     """
-    pair = F.concat_ws(",", F.col("user_id").cast("string"), F.col("movie_id").cast("string"))
-    marked = materialize(r.withColumn("kept", md5_bucket(pair) < KEPT_BUCKETS), "holdout-ratings")
-    kept, held = marked.where("kept").drop("kept"), marked.where("NOT kept").drop("kept")
+    kept, held = kept_and_held(r)
     pruned = sim.users_with_min_movies(kept, min_common)
     neighbors = materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned)), min_common, k), "neighbors")
     scores = sim.predict_ratings(sim.neighbor_ratings(neighbors, kept))
@@ -156,6 +162,20 @@ def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
                          "movies_recommended")
 
 
+def factor_model_predictions(spark: SparkSession, root: str, recommendations_path: str | None = None) -> DataFrame:
+    """Whole job: learn a latent-factor model, write each user's best unrated movies, and predict held-out ratings.
+
+    The lists have the columns of ``movie_recommendations``. Without
+    ``recommendations_path`` they go to the checkpoint folder.
+    """
+    r = rating_matrix(spark, root)
+    kept, held = kept_and_held(r)
+    users, movies = factors.fit_factors(kept)
+    best = sim.attach_titles(factors.best_unrated(r, users, movies, RESULTS), parsed_movies(spark, root))
+    best.write.mode("overwrite").parquet(recommendations_path or work_dir(spark, "factor-model-recommendations"))
+    return factors.predict(held, users, movies)
+
+
 # --------------------------------------------------------------------- job
 
 def run_movie_recommendations(
