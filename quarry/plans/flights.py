@@ -18,11 +18,11 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "flights")
 
 
-def schedule_times(f: DataFrame) -> DataFrame:
-    """One row per row id with scheduled and actual timestamps and the delay."""
+def schedule_times(f: DataFrame, *others: str) -> DataFrame:
+    """One row per row id with scheduled and actual timestamps and the delay, and the columns ``others``."""
     distinct = f.dropDuplicates(["row_id"])
     timed = distinct.select(
-        "row_id", "flight_no",
+        "row_id", "flight_no", *others,
         schedule_timestamp(F.col("date"), F.col("time")).alias("scheduled_at"),
         schedule_timestamp(F.col("actual_date"), F.col("actual_time")).alias("actual_at"),
     )
@@ -36,17 +36,24 @@ def split(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", bucket).withColumn("is_train", F.col("bucket") < TRAIN_BUCKETS)
 
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Completed flights with label = delay in minutes and the split flag.
+def model_rows(spark: SparkSession, root: str, *others: str) -> DataFrame:
+    """Completed flights with label = delay in minutes, the split flag and the columns ``others``.
 
     Written once as a table: fitting and scoring each read the rows, which
     would otherwise repeat the de-duplication shuffle and the time parsing.
     """
-    t = schedule_times(flights(spark, root)).where(F.col("delay").isNotNull())
-    rows = split(t.select("row_id", "flight_no", "scheduled_at", F.col("delay").cast("double").alias("label")))
+    t = schedule_times(flights(spark, root), *others).where(F.col("delay").isNotNull())
+    rows = split(t.select("row_id", "flight_no", *others, "scheduled_at", F.col("delay").cast("double").alias("label")))
     return materialize(rows, "model-rows")
 
 
+def with_schedule_features(rows: DataFrame) -> DataFrame:
+    """Add ``minute`` of the scheduled day and ``day`` since the start of 2020."""
+    return rows.withColumns({
+        "minute": (F.hour("scheduled_at") * 60 + F.minute("scheduled_at")).cast("double"),
+        "day": F.date_diff("scheduled_at", F.lit("2020-01-01").cast("date")).cast("double")})
+
+
 def fit_delay_model(rows: DataFrame) -> DataFrame:
     return regression.fit(rows.where(F.col("is_train")), "flight_no", "label")
 
@@ -114,9 +121,7 @@ def schedule_delay_regression(spark: SparkSession, root: str, predictions_path:
     error. Without ``predictions_path`` the table goes to the checkpoint folder.
     """
     features = ["minute", "day"]
-    rows = model_rows(spark, root).withColumns({
-        "minute": (F.hour("scheduled_at") * 60 + F.minute("scheduled_at")).cast("double"),
-        "day": F.date_diff("scheduled_at", F.lit("2020-01-01").cast("date")).cast("double")})
+    rows = with_schedule_features(model_rows(spark, root))
     train = rows.where("is_train")
     slopes = regression.fit_slopes(train, "flight_no", features, "label")
     trend = sum((F.lit(s) * F.col(c) for s, c in zip(slopes, features, strict=True)), F.lit(0.0))
