@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from quarry.plans import browsing, flights, grades, graphs, punctuality, ratings, recommend, words
+from quarry.plans import browsing, flights, grades, graphs, network, punctuality, ratings, recommend, words
 from tests.conftest import data_root
 from tests.oracle import compare
 
@@ -76,6 +76,8 @@ CASES = [
     (flights.flight_features, flights.FLIGHT_FEATURES_SQL),
     (flights.delay_predictions, flights.DELAY_PREDICTIONS_SQL),
     (flights.delay_model_metrics, flights.DELAY_MODEL_METRICS_SQL),
+    (network.fewest_flights, network.FEWEST_FLIGHTS_SQL),
+    (network.member_clustering, network.MEMBER_CLUSTERING_SQL),
     (punctuality.on_time_report, punctuality.ON_TIME_REPORT_SQL),
 ]
 
