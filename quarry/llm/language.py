@@ -44,28 +44,36 @@ def letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.roll(base, 2, 1), np.roll(base, 1, 1), base
 
 
-def _pieces(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts in groups of about ``PIECE_CHARS`` characters; longer texts come in several parts."""
+def _pieces(texts: list[str]) -> Iterator[tuple[list[int], list[str], str, str]]:
+    """Texts in groups of about ``PIECE_CHARS`` characters, with the letters before and after each group.
+
+    A longer text comes in several parts; the letters around a part are then its neighbours in the text.
+    """
     owners, parts, held = [], [], 0
     for i, text in enumerate(texts):
-        for at in range(0, len(text), PIECE_CHARS):
-            part = text[at:at + PIECE_CHARS]
-            if parts and held + len(part) > PIECE_CHARS:
-                yield owners, parts
-                owners, parts, held = [], [], 0
+        if len(text) > PIECE_CHARS:
+            for at in range(0, len(text), PIECE_CHARS):
+                end = at + PIECE_CHARS
+                before, after = text[max(0, at - 1):at].lower(), text[end:end + 1].lower()
+                yield [i], [text[at:end]], before[-1:] or " ", after[:1] or " "
+            continue
+        if parts and held + len(text) > PIECE_CHARS:
+            yield owners, parts, " ", " "
+            owners, parts, held = [], [], 0
+        if text:
             owners.append(i)
-            parts.append(part)
-            held += len(part) + 1
+            parts.append(text)
+            held += len(text) + 1
     if parts:
-        yield owners, parts
+        yield owners, parts, " ", " "
 
 
 def bundles(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
     """Sum of the trigram vectors of each group's texts, one row per group."""
     first, second, third = letter_vectors()
     out = np.zeros((n_groups, DIMENSIONS), np.float32)
-    for owners, parts in _pieces(texts):
-        joined = " " + " ".join(parts).lower() + " "
+    for owners, parts, before, after in _pieces(texts):
+        joined = before + " ".join(parts).lower() + after
         s = symbol_table()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int32)
         lengths = np.fromiter((len(p.lower()) + 1 for p in parts), np.int64, len(parts))
         owner = np.repeat(np.arange(len(parts)), lengths)
@@ -126,8 +134,7 @@ def predict_language(docs: DataFrame, profiles: LanguageProfiles, key: str = "do
 
     A null text, or one without a letter, is ``und`` with score 0, as is every
     text when nothing was learned. Equal cosines go to the first name in
-    alphabetical order. Texts longer than ``PIECE_CHARS`` are read in parts,
-    whose ends count as word ends. Other columns of ``docs`` are not read.
+    alphabetical order. Other columns of ``docs`` are not read.
     """
 
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -69,3 +69,11 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     placement.write_shards(rows, "doc_id", str(tmp_path / "out"), ("a", "b"), 11, 2)
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.count() == 500 and {r[0] for r in back.select("_shard").distinct().collect()} == {"a", "b"}
+
+
+def test_long_texts_are_bundled_like_short_ones(monkeypatch):
+    texts = ["", "One river, two boats.", "x", "Über die Brücke " * 3, "no", "\n the end"]
+    whole = language.bundles(texts, np.arange(len(texts)), len(texts))
+    for size in (1, 2, 7):
+        monkeypatch.setattr(language, "PIECE_CHARS", size)
+        assert np.array_equal(language.bundles(texts, np.arange(len(texts)), len(texts)), whole)
