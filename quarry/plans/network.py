@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.paths import shortest_paths
-from quarry.operators.sizing import materialize
+from quarry.operators.sizing import broadcast_if_small, materialize
 from quarry.operators.strong_components import strong_components
 from quarry.operators.triangles import clustering
 from quarry.plans.graphs import FOLLOW, HUB_AIRPORTS_SQL, hub_airports
@@ -46,8 +46,10 @@ def mutually_reachable_members(spark: SparkSession, root: str) -> DataFrame:
     edges = _between(members, table(spark, root, "follows").where(F.col("relationship") == FOLLOW))
     groups = materialize(members.join(strong_components(edges), "id", "left").select(
         "id", F.coalesce("component", "id").alias("group_id")), "mutual-groups")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
+    # Few groups have several members, so their sizes are usually broadcast and a huge group stays spread out.
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    return groups.join(broadcast_if_small(sizes), "group_id", "left").select(
+        "id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
 # ---------------------------------------------------------- SQL of each result
