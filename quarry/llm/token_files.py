@@ -2,7 +2,8 @@
 
 Documents are encoded in the order of their ids and stored as Parquet files of
 segments. A segment holds some successive documents: their ids and lengths,
-and all their tokens as range-coded, checksummed blocks (``id_coder``).
+the share of each id, and all their tokens as range-coded, checksummed blocks
+(``id_coder``).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import vocabulary_path
-from quarry.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
+from quarry.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids, id_shares
 from quarry.llm.pretokens import VOCABULARY, byte_level_encoder
 from quarry.operators.sizing import work_dir
 from quarry.sources.tables import table
@@ -26,7 +27,7 @@ END_OF_DOCUMENT = 0
 SEGMENT_IDS = 4_000_000
 
 SEGMENT = ("part int, segment int, doc_ids array<string>, lengths array<long>, n_ids long, "
-           "block_lengths array<int>, block_sums array<long>, blocks array<binary>")
+           "symbols array<int>, shares array<int>, block_lengths array<int>, block_sums array<long>, blocks array<binary>")
 
 
 def write_token_files(docs: DataFrame, folder: str, path: str, key: str = "doc_id", text: str = "text") -> None:
@@ -59,23 +60,25 @@ def write_token_files(docs: DataFrame, folder: str, path: str, key: str = "doc_i
 
 def _segment(part: int, segment: int, names: list, ids: list[np.ndarray]) -> pd.DataFrame:
     flat = np.concatenate(ids)
-    blocks, sums = encode_ids(flat)
+    symbols, shares = id_shares(flat)
+    blocks, sums = encode_ids(flat, symbols, shares)
     lengths = np.minimum(BLOCK_IDS, len(flat) - BLOCK_IDS * np.arange(len(blocks)))
-    return pd.DataFrame([(part, segment, names, [len(x) for x in ids], len(flat), lengths, sums, blocks)],
+    return pd.DataFrame([(part, segment, names, [len(x) for x in ids], len(flat), symbols, shares, lengths, sums, blocks)],
                         columns=[x.split()[0] for x in SEGMENT.split(", ")])
 
 
-def read_token_files(spark: SparkSession, folder: str, columns: str, of_document) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, columns: str, of_document, key_type: str = "long") -> DataFrame:
     """One row per stored document: ``doc_id, start, n_tokens`` and what ``of_document(ids)`` gives.
 
     ``start`` is the number of ids before the document in all files. It comes
-    from the segments' sizes, which are read without the tokens.
+    from the segments' sizes, which are read without the tokens. ``key_type``
+    is the type of the ids, which are stored as strings.
     """
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples():
-                flat = decode_ids(list(row.blocks), list(row.block_lengths), list(row.block_sums))
+                flat = decode_ids(list(row.blocks), list(row.block_lengths), list(row.block_sums), row.symbols, row.shares)
                 ends = np.cumsum(row.lengths)
                 yield pd.DataFrame({
                     "part": row.part, "segment": row.segment, "doc_id": row.doc_ids, "inside": ends - row.lengths,
@@ -90,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str, columns: str, of_document
     documents = stored.mapInPandas(
         decode, f"part int, segment int, doc_id string, inside long, n_tokens long, value {columns}")
     return documents.join(begins, ["part", "segment"]).select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "value")
+        F.col("doc_id").cast(key_type).alias("doc_id"), (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "value")
 
 
 def ids_checksum(ids: np.ndarray) -> int:

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quarry.llm import bpe, chat, token_files
-from quarry.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
+from quarry.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids, id_shares
 
 TEXTS = [None, "", "Été the  <|endoftext|> it's 日本ß ² x\u0300  ẞ", "aaaaaaa a aaaa  ", "I'LL don't 12,34 \x85  x",
          "İstanbul\x1c\x1f a\x0bb", "  \n\n x\t\ty \n ", "''s 's!'re", "😀 \u200b ok", "ab" * 30_000, "of the " * 9000]
@@ -37,15 +37,27 @@ def test_forced_boundaries_change_nothing(docs):
     assert bpe.encode_documents(docs.limit(0), path).count() == 0
 
 
-@pytest.mark.parametrize("ids", [[], [0], [65535, 0, 65535], [7] * 5000, list(range(BLOCK_IDS))])
+@pytest.mark.parametrize("ids", [
+    [], [0], [65535, 0, 65535], [7] * 5000, list(range(BLOCK_IDS)), [200_000, 3] * 3000, list(range(100_000)),
+    np.random.default_rng(1).zipf(1.3, 50_000).clip(max=150_000).tolist()], ids=lambda x: str(len(x)))
 def test_id_coder_round_trip(ids):
-    blocks, sums = encode_ids(np.array(ids, np.int64))
+    known = id_shares(np.array(ids, np.int64))
+    blocks, sums = encode_ids(np.array(ids, np.int64), *known)
     lengths = [len(ids[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)]
-    assert decode_ids(blocks, lengths, sums).tolist() == ids
+    assert decode_ids(blocks, lengths, sums, *known).tolist() == ids
     if blocks:  # each block can be read alone, and damage is noticed
-        assert decode_ids(blocks[-1:], lengths[-1:], sums[-1:]).tolist() == ids[-lengths[-1]:]
+        assert decode_ids(blocks[-1:], lengths[-1:], sums[-1:], *known).tolist() == ids[-lengths[-1]:]
         with pytest.raises(ValueError, match="damaged"):
-            decode_ids(blocks, lengths, [s ^ 1 for s in sums])
+            decode_ids(blocks, lengths, [s ^ 1 for s in sums], *known)
+
+
+def test_id_coder_beats_the_plain_order_0_entropy():
+    # Each id mostly has the same successor, which only the higher orders can tell.
+    draw = np.random.default_rng(2)
+    ids = np.where(draw.random(40_000) < 0.9, np.arange(40_000) % 50, draw.integers(0, 50, 40_000))
+    blocks, _ = encode_ids(ids, *id_shares(ids))
+    share = np.bincount(ids) / len(ids)
+    assert 8 * sum(map(len, blocks)) < 0.5 * -(share * np.log2(share)).sum() * len(ids)
 
 
 def test_token_files_round_trip(spark, docs, tmp_path):
@@ -59,6 +71,15 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += row.n_tokens
 
 
+def test_token_files_of_named_texts(spark, tmp_path):
+    rows = spark.createDataFrame([("b/2", "two words"), ("a 1", None), (None, "x")], "name string, body string")
+    folder = str(tmp_path / "named")
+    token_files.write_token_files(rows, folder, bpe.vocabulary_path(name=token_files.VOCABULARY), "name", "body")
+    back = token_files.read_token_files(spark, folder, "int", len, "string").orderBy("start").collect()
+    assert [r.doc_id for r in back] == [None, "a 1", "b/2"]
+    assert all(r.n_tokens == r.value for r in back)
+
+
 def test_escapes_can_be_undone():
     for text in ("", "### x", r"\### \\</turn>", "######", "\\", r"a\\\### b</turn></turn>"):
         escaped = chat.escape(text)
