@@ -76,6 +76,11 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("ok", ok)
 
 
+def rating_time(line: Column) -> Column:
+    """The fourth field of a rating line, its time in unix seconds; null when it is not an integer."""
+    return _integer(F.btrim(F.get(F.split(line, ",", -1), 3), F.lit(RATING_TRIM)))
+
+
 # ---------------------------------------------------------------- headers
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:

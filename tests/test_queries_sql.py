@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from quarry.plans import browsing, flights, grades, graphs, network, punctuality, ratings, recommend, words
+from quarry.plans import (
+    book_index, browsing, flights, grades, graphs, history, network, punctuality, ratings, recommend, words)
 from tests.conftest import data_root
 from tests.oracle import compare
 
@@ -79,6 +80,8 @@ CASES = [
     (network.fewest_flights, network.FEWEST_FLIGHTS_SQL),
     (network.member_clustering, network.MEMBER_CLUSTERING_SQL),
     (punctuality.on_time_report, punctuality.ON_TIME_REPORT_SQL),
+    (history.rating_history, history.RATING_HISTORY_SQL),
+    (book_index.book_index, book_index.BOOK_INDEX_SQL),
 ]
 
 
