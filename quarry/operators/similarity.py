@@ -9,6 +9,8 @@ over those co-rated movies only; neighbours are weighted by
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from quarry.operators.skew import DEFAULT_ROWS_PER_BUCKET, salted_join, self_pai
 
 # Scale of the integer neighbour weight: weight = floor(similarity * 1e9 + 0.5).
 WEIGHT_SCALE = 1_000_000_000
+# User pairs, and co-ratings, that one task of the similarity search sums up.
+PAIRS_PER_CELL = 2_000_000
+CO_RATINGS_PER_CELL = 20_000_000
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
@@ -56,9 +61,55 @@ def co_ratings(r: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) ->
     )
 
 
-def cosine_from_co_ratings(co: DataFrame, left: str = "user_a", right: str = "user_b") -> DataFrame:
-    """Cosine similarity and co-rated count per pair; 0 when a norm is 0."""
-    agg = co.groupBy(left, right).agg(
+def rating_lists(r: DataFrame) -> DataFrame:
+    """Per user: aligned arrays ``movie_ids`` and ``ratings``, in any order."""
+    both = r.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "rating")).alias("_l"))
+    return both.select("user_id", F.col("_l.movie_id").alias("movie_ids"), F.col("_l.rating").alias("ratings"))
+
+
+def _blocks_of_users(r: DataFrame, pairs_per_cell: int) -> int:
+    """Into how many blocks to divide the users, so that no two blocks have too many pairs or co-ratings."""
+    co = r.groupBy("movie_id").agg(F.count("*").alias("_n")).agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    users = r.select("user_id").distinct().count()
+    cells = max(int(r.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                min(co, users * (users - 1) / 2) / pairs_per_cell, co / CO_RATINGS_PER_CELL)
+    return math.ceil(math.sqrt(2 * cells))
+
+
+def co_ratings_by_cell(r: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+    """The co-ratings of every two users, all those of a pair in one partition.
+
+    A sum per pair then needs no shuffle of co-ratings, which are many more
+    than the ratings. The users are divided into blocks by a hash, and every
+    two blocks form a cell, named by the column ``cell``. A user's ratings go
+    as one row to each cell of the user's block. The user with the smaller id
+    may come first or second: ``user_1``, ``rating_a``, ``user_2``, ``rating_b``.
+    """
+    blocks = _blocks_of_users(r, pairs_per_cell)
+    own, other = F.col("_own"), F.col("_other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    placed = rating_lists(r).withColumn("_own", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")).select(
+        (F.floor(high * (high + 1) / 2).cast("int") + low).alias("cell"), (own <= other).alias("_first"),
+        (own >= other).alias("_second"), "user_id", "movie_ids", "ratings")
+    rows = placed.repartitionById(blocks * (blocks + 1) // 2, F.col("cell")).select(
+        "cell", "_first", "_second", "user_id", F.inline(F.arrays_zip("movie_ids", "ratings")).alias("movie_id", "rating"))
+    rater = F.struct("user_id", "rating")
+    movies = rows.groupBy("cell", "movie_id").agg(
+        F.collect_list(F.when(F.col("_first"), rater)).alias("_a"), F.collect_list(F.when(F.col("_second"), rater)).alias("_b"),
+        F.bool_and(F.col("_first") & F.col("_second")).alias("_same"))
+    first = movies.where((F.size("_a") > 0) & (F.size("_b") > 0)).select(
+        "cell", "movie_id", "_same", "_b", F.inline("_a").alias("user_1", "rating_a"))
+    return first.select("cell", "movie_id", "_same", "user_1", "rating_a", F.inline("_b").alias("user_2", "rating_b")).where(
+        ~F.col("_same") | (F.col("user_1") < F.col("user_2"))).drop("_same")
+
+
+def cosine_from_co_ratings(co: DataFrame, left: str = "user_a", right: str = "user_b", *within: str) -> DataFrame:
+    """Cosine similarity and co-rated count per pair; 0 when a norm is 0.
+
+    All rows of a pair have the same values in the columns ``within``.
+    """
+    agg = co.groupBy(*within, left, right).agg(
         F.sum(F.col("rating_a") * F.col("rating_b")).alias("_dot"),
         F.sum(F.col("rating_a") * F.col("rating_a")).alias("_na"),
         F.sum(F.col("rating_b") * F.col("rating_b")).alias("_nb"),
@@ -71,9 +122,11 @@ def cosine_from_co_ratings(co: DataFrame, left: str = "user_a", right: str = "us
     return agg.select(left, right, similarity.alias("similarity"), "n_common")
 
 
-def user_cosine(r: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def user_cosine(r: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
     """``user_a < user_b``, ``similarity``, ``n_common`` for pairs sharing a movie."""
-    return cosine_from_co_ratings(co_ratings(r, rows_per_bucket))
+    found = cosine_from_co_ratings(co_ratings_by_cell(r, pairs_per_cell), "user_1", "user_2", "cell")
+    return found.select(F.least("user_1", "user_2").alias("user_a"), F.greatest("user_1", "user_2").alias("user_b"),
+                        "similarity", "n_common")
 
 
 def symmetrize(pairs: DataFrame) -> DataFrame:
@@ -181,7 +234,7 @@ def find_neighbors(
     """
     pruned = materialize(users_with_min_movies(r, min_common), "paired-ratings")
     if users is None:
-        sym = symmetrize(user_cosine(pruned, rows_per_bucket))
+        sym = symmetrize(user_cosine(pruned))
     else:
         sym = similarities_for_users(pruned, users, rows_per_bucket)
     return materialize(top_neighbors(sym, min_common, k), "neighbors")

@@ -152,3 +152,18 @@ def test_salted_join_splits_keys_hot_on_both_sides(spark):
     got = sorted(map(tuple, salted.select("k", "a", "b").collect()))
     want = sorted(map(tuple, left.join(right, "k").select("k", "a", "b").collect()))
     assert got == want and len(got) == 30 * 12 + 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similarities_are_summed_where_pairs_are_made(spark):
+    rows = [(u, m, float((u * m) % 9 + 1) / 2) for u in range(1, 40) for m in range(1, 12) if (u + m) % 3]
+    found = sim.user_cosine(ratings_df(spark, rows), pairs_per_cell=20)
+    want = _brute_cosine(rows)
+    got = {(x.user_a, x.user_b): (x.similarity, x.n_common) for x in found.collect()}
+    assert set(got) == set(want)
+    assert all(got[k][1] == n and abs(got[k][0] - s) < 1e-12 for k, (s, n) in want.items())
+    # The only rows that move are the users' ratings.
+    assert _plan(found).split("Exchange shufflepartitionid")[0].count("Exchange") == 0
