@@ -23,6 +23,8 @@ WEIGHT_SCALE = 1_000_000_000
 # User pairs, and co-ratings, that one task of the similarity search sums up.
 PAIRS_PER_CELL = 2_000_000
 CO_RATINGS_PER_CELL = 20_000_000
+# Neighbours' ratings that one task sums up to scores.
+RATINGS_PER_BLOCK = 8_000_000
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
@@ -184,26 +186,73 @@ def neighbor_ratings(
     return joined.select("user_id", "neighbor_id", "movie_id", "rating", "weight")
 
 
+def neighbor_ratings_by_user(
+    neighbors: DataFrame, r: DataFrame, own: DataFrame | None = None, ratings_per_block: int = RATINGS_PER_BLOCK
+) -> DataFrame:
+    """``neighbor_ratings`` with all rows of a user in one partition, for sums per user and movie without a shuffle.
+
+    The column ``user_block`` names the partition. Users who share a
+    neighbour are brought together where possible (by the smallest hash of
+    their neighbours), since a neighbour's ratings go to each block only once.
+    ``own`` adds ratings of the users themselves, in the column
+    ``own_rating`` and without a weight.
+    """
+    spark = r.sparkSession
+    lists = materialize(rating_lists(r).withColumnRenamed("user_id", "neighbor_id"), "rating-lists")
+    pairs = neighbors.select("user_id", "neighbor_id", "weight")
+    n = pairs.join(lists.select("neighbor_id", F.size("ratings").alias("_n")), "neighbor_id").agg(F.sum("_n")).first()[0] or 0
+    blocks = max(3 * spark.sparkContext.defaultParallelism, math.ceil(n / ratings_per_block))
+    homes = materialize(
+        pairs.groupBy("user_id").agg(F.min(F.xxhash64("neighbor_id")).alias("_near")).repartitionByRange(
+            blocks, "_near", "user_id").select("user_id", F.spark_partition_id().alias("user_block")), "user-blocks")
+    asked = pairs.join(homes, "user_id").groupBy("user_block", "neighbor_id").agg(
+        F.collect_list(F.struct("user_id", "weight")).alias("_for"))
+    sent = asked.join(lists, "neighbor_id")
+    if own is not None:
+        mine = rating_lists(own).join(homes, "user_id").select(
+            "user_block", "movie_ids", "ratings", F.array(F.struct("user_id", F.lit(None).cast("long").alias("weight"))).alias("_for"))
+        sent = sent.unionByName(mine, allowMissingColumns=True)
+    rows = sent.repartitionById(blocks, F.col("user_block")).select(
+        "user_block", "neighbor_id", "movie_ids", "ratings", F.inline("_for").alias("user_id", "weight")).select(
+        "user_block", "user_id", "neighbor_id", "weight",
+        F.inline(F.arrays_zip("movie_ids", "ratings")).alias("movie_id", "rating"))
+    if own is None:
+        return rows
+    return rows.withColumn("own_rating", F.when(F.col("weight").isNull(), F.col("rating")))
+
+
+def _user_key(df: DataFrame) -> list[str]:
+    """What tells users apart, with the partition they are in if the rows were placed by user."""
+    return [c for c in ("user_block", "user_id") if c in df.columns]
+
+
 def predict_ratings(nr: DataFrame) -> DataFrame:
-    """Similarity-weighted mean rating per (user, movie); zero weight sums are dropped."""
-    agg = nr.groupBy("user_id", "movie_id").agg(
+    """Similarity-weighted mean rating per (user, movie); zero weight sums are dropped.
+
+    ``user_block`` and ``own_rating`` are kept if ``nr`` has them.
+    """
+    own = [F.max(c).alias(c) for c in ("own_rating",) if c in nr.columns]
+    agg = nr.groupBy(*_user_key(nr), "movie_id").agg(
         F.sum(F.col("weight") * F.col("rating")).alias("_num"),
         F.sum("weight").alias("_den"),
-        F.count("*").alias("n_neighbors"),
+        F.count("weight").alias("n_neighbors"),
+        *own,
     )
     return agg.where(F.col("_den") != 0).select(
-        "user_id", "movie_id", (F.col("_num") / F.col("_den")).alias("score"), "n_neighbors"
-    )
+        "user_id", "movie_id", (F.col("_num") / F.col("_den")).alias("score"), "n_neighbors",
+        *[c for c in ("user_block", "own_rating") if c in agg.columns])
 
 
 def exclude_rated(pred: DataFrame, r: DataFrame) -> DataFrame:
-    """Drop candidates the user has already rated."""
+    """Drop candidates the user has already rated: those with an ``own_rating``, or else those in ``r``."""
+    if "own_rating" in pred.columns:
+        return pred.where(F.col("own_rating").isNull())
     return pred.join(r.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
 
 
 def top_recommendations(pred: DataFrame, n: int = 30) -> DataFrame:
     ranked = top_k_per_group(
-        pred, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n
+        pred, _user_key(pred), [F.col("score").desc(), F.col("movie_id").asc()], n
     )
     return ranked.select("user_id", "rank", "movie_id", "score")
 
@@ -257,7 +306,7 @@ def recommend(
     still come from every user.
     """
     neighbors = find_neighbors(r, min_common=min_common, k=k, users=users, rows_per_bucket=rows_per_bucket)
-    return recommend_from(neighbors, r, movies, n=n, exclude_seen=exclude_seen, rows_per_bucket=rows_per_bucket)
+    return recommend_from(neighbors, r, movies, n=n, exclude_seen=exclude_seen)
 
 
 def recommend_from(
@@ -267,10 +316,9 @@ def recommend_from(
     *,
     n: int = 30,
     exclude_seen: bool = False,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Recommendation lists of the users who have rows in ``neighbors``."""
-    pred = predict_ratings(neighbor_ratings(neighbors, r, rows_per_bucket))
+    pred = predict_ratings(neighbor_ratings_by_user(neighbors, r, own=r if exclude_seen else None))
     if exclude_seen:
         pred = exclude_rated(pred, r)
     return attach_titles(top_recommendations(pred, n), movies)

@@ -48,7 +48,7 @@ def _neighbors(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS) -
 
 
 def _predictions(r: DataFrame) -> DataFrame:
-    return sim.predict_ratings(sim.neighbor_ratings(_neighbors(r), r))
+    return sim.predict_ratings(sim.neighbor_ratings_by_user(_neighbors(r), r))
 
 
 # ------------------------------------------------------------------ queries
@@ -87,7 +87,7 @@ def neighbor_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Weighted mean score of every candidate movie of every user."""
-    return _predictions(rating_matrix(spark, root))
+    return _predictions(rating_matrix(spark, root)).drop("user_block")
 
 
 def top_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,8 @@ def holdout_error(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS
     kept, held = kept_and_held(r)
     pruned = sim.users_with_min_movies(kept, min_common)
     neighbors = materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned)), min_common, k), "neighbors")
-    scores = sim.predict_ratings(sim.neighbor_ratings(neighbors, kept))
+    scores = sim.predict_ratings(sim.neighbor_ratings_by_user(neighbors, kept, own=held)).where(
+        "own_rating IS NOT NULL").select("user_id", "movie_id", "score")
     error = F.col("rating") - F.col("score")
     return held.join(scores, ["user_id", "movie_id"], "left").agg(
         F.count("*").alias("n_held_out"), F.count("score").alias("n_scored"),

@@ -167,3 +167,19 @@ def test_similarities_are_summed_where_pairs_are_made(spark):
     assert all(got[k][1] == n and abs(got[k][0] - s) < 1e-12 for k, (s, n) in want.items())
     # The only rows that move are the users' ratings.
     assert _plan(found).split("Exchange shufflepartitionid")[0].count("Exchange") == 0
+
+
+def test_scores_are_summed_where_neighbours_ratings_arrive(spark):
+    rows = [(u, m, float((u * m) % 9 + 1) / 2) for u in range(1, 40) for m in range(1, 12) if (u + m) % 3]
+    r = ratings_df(spark, rows)
+    neighbors = sim.top_neighbors(sim.symmetrize(sim.user_cosine(r)), min_common=2, k=4)
+    plain = sim.predict_ratings(sim.neighbor_ratings(neighbors, r))
+    placed = sim.predict_ratings(sim.neighbor_ratings_by_user(neighbors, r, own=r, ratings_per_block=50))
+
+    def best(pred):
+        return sorted((x.user_id, x.rank, x.movie_id, round(x.score, 9)) for x in sim.top_recommendations(pred, 3).collect())
+
+    assert best(placed) == best(plain)
+    assert best(sim.exclude_rated(placed, r)) == best(sim.exclude_rated(plain, r))
+    # The only rows that move are lists of ratings, one for each neighbour and block of users.
+    assert _plan(sim.top_recommendations(placed, 3)).split("Exchange shufflepartitionid")[0].count("Exchange") == 0
