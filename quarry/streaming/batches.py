@@ -9,6 +9,20 @@ batches are done. Readers see the union of all batch folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# Size of the waiting files that one micro-batch takes; it takes one file at least.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
+def limit_batches(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Micro-batches of at most ``max_files`` files, or else of ``BATCH_BYTES``.
+
+    A batch has a fixed cost, so many small files that wait are best taken together.
+    """
+    if max_files is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", max_files)
 
 
 def batch_path(table: str, batch_id: int) -> str:

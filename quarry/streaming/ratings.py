@@ -14,19 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources import exports
 from quarry.sources.text import located_lines, number_lines
-from quarry.streaming.batches import read_batches, write_batch
+from quarry.streaming.batches import limit_batches, read_batches, write_batch
 
 RATING_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double"
 REJECT_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int,
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None,
                      line_sep: str = "\n") -> DataFrame:
     """New files of ``folder`` as a stream of located lines (declared ``value`` schema)."""
     raw = (
-        spark.readStream.schema("value STRING")
+        limit_batches(spark.readStream.schema("value STRING"), max_files_per_trigger)
         .option("lineSep", line_sep)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
         .text(folder)
     )
@@ -40,7 +39,7 @@ def start_rating_ingest(
     quarantine: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest; with ``available_now`` it stops once every file is taken."""

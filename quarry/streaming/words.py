@@ -23,7 +23,7 @@ def start_word_counts(
     deltas: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -125,3 +125,14 @@ def test_newest_version_may_be_empty(spark, tmp_path):
     rows.limit(0).write.parquet(f"{table}/version=10")
     assert recommendations_version(spark, table).count() == 0
     assert recommendations_version(spark, table, before=10).count() == 1
+
+
+def test_waiting_files_are_taken_together(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for name in ("one.txt", "two.txt", "three.txt"):
+        _write(src, name, ["Science fiction"])
+    start_word_counts(spark, src, f"{out}/d", f"{out}/ck").awaitTermination()
+    assert [name for name in os.listdir(f"{out}/d") if name.startswith("batch_id=")] == ["batch_id=0"]
+    start_word_counts(spark, src, f"{out}/d1", f"{out}/ck1", max_files_per_trigger=1).awaitTermination()
+    assert len([name for name in os.listdir(f"{out}/d1") if name.startswith("batch_id=")]) == 3
+    assert _rows(current_word_counts(spark, f"{out}/d")) == _rows(current_word_counts(spark, f"{out}/d1"))
