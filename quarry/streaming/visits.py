@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.web import webkit_timestamp
 from quarry.operators.sizing import broadcast_if_small
 from quarry.plans.browsing import domains
-from quarry.streaming.batches import read_batches, write_batch
+from quarry.streaming.batches import limit_batches, read_batches, write_batch
 
 VISIT_SCHEMA = (
     "visit_id bigint, url_id bigint, profile_id bigint, visit_time bigint, "
@@ -33,7 +33,7 @@ def start_daily_domain_visits(
     deltas: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     url_domains = domains(urls)
@@ -53,7 +53,8 @@ def start_daily_domain_visits(
             else:
                 new = rows
             new = new.persist()
-            write_batch(new, ledger, batch_id, partition_by=["day"])
+            # Few files for each day; a day with many visits is still split.
+            write_batch(new.hint("rebalance", "day"), ledger, batch_id, partition_by=["day"])
             per_url = new.groupBy("url_id", "day").agg(F.count("*").alias("visits"))
             delta = per_url.join(url_domains, "url_id").groupBy("day", "domain").agg(
                 F.sum("visits").cast("bigint").alias("visits"))
@@ -62,11 +63,7 @@ def start_daily_domain_visits(
         finally:
             rows.unpersist()
 
-    stream = (
-        spark.readStream.schema(VISIT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = limit_batches(spark.readStream.schema(VISIT_SCHEMA), max_files_per_trigger).parquet(source)
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
