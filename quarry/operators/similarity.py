@@ -278,14 +278,17 @@ def find_neighbors(
 ) -> DataFrame:
     """Top neighbours of all users, or of ``users`` only, as a stored table.
 
-    Both the ratings to pair and the result are stored: the joins that read
+    For most of the users, each pair is compared once rather than once from
+    either side. Both the ratings to pair and the result are stored: the joins that read
     them measure them first, and would otherwise compute them again.
     """
     pruned = materialize(users_with_min_movies(r, min_common), "paired-ratings")
-    if users is None:
-        sym = symmetrize(user_cosine(pruned))
-    else:
+    if users is not None and 2 * users.distinct().count() < pruned.select("user_id").distinct().count():
         sym = similarities_for_users(pruned, users, rows_per_bucket)
+    else:
+        sym = symmetrize(user_cosine(pruned))
+        if users is not None:
+            sym = sym.join(users.select("user_id"), "user_id", "left_semi")
     return materialize(top_neighbors(sym, min_common, k), "neighbors")
 
 

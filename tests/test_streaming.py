@@ -136,3 +136,15 @@ def test_waiting_files_are_taken_together(spark, tmp_path):
     start_word_counts(spark, src, f"{out}/d1", f"{out}/ck1", max_files_per_trigger=1).awaitTermination()
     assert len([name for name in os.listdir(f"{out}/d1") if name.startswith("batch_id=")]) == 3
     assert _rows(current_word_counts(spark, f"{out}/d")) == _rows(current_word_counts(spark, f"{out}/d1"))
+
+
+def test_waiting_rating_files_renew_lists_once(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    movies = spark.createDataFrame([(10, "Ten"), (20, "Twenty")], "movie_id bigint, title string")
+    for user in (1, 2, 3):
+        _write(src, f"{user}.csv", ["userId,movieId,rating"] + [f"{u},{m},{x}" for u, m, x in EXAMPLE_RATINGS if u == user])
+    start_incremental_recommendations(spark, src, movies, f"{out}/r", f"{out}/n", f"{out}/t", f"{out}/ck",
+                                      min_common=1, k=2, n=3).awaitTermination()
+    assert [name for name in os.listdir(f"{out}/t") if name.startswith("version=")] == ["version=0"]
+    r = spark.createDataFrame([x for x in EXAMPLE_RATINGS if x[0] < 4], "user_id bigint, movie_id bigint, rating double")
+    assert _rows(recommendations_version(spark, f"{out}/t")) == _rows(sim.recommend(r, movies, min_common=1, k=2, n=3))
