@@ -10,7 +10,11 @@ over those co-rated movies only; neighbours are weighted by
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +24,12 @@ from quarry.operators.skew import DEFAULT_ROWS_PER_BUCKET, salted_join, self_pai
 
 # Scale of the integer neighbour weight: weight = floor(similarity * 1e9 + 0.5).
 WEIGHT_SCALE = 1_000_000_000
-# User pairs, and co-ratings, that one task of the similarity search sums up.
-PAIRS_PER_CELL = 2_000_000
-CO_RATINGS_PER_CELL = 20_000_000
+# User pairs, and co-ratings, that one task of the similarity search sums up, and ratings that it holds.
+PAIRS_PER_CELL = 100_000_000
+CO_RATINGS_PER_CELL = 100_000_000
+RATINGS_PER_CELL = 8_000_000
+# Pairs that such a task returns together.
+PAIRS_AT_ONCE = 500_000
 # Neighbours' ratings that one task sums up to scores.
 RATINGS_PER_BLOCK = 8_000_000
 
@@ -70,48 +77,62 @@ def rating_lists(r: DataFrame) -> DataFrame:
 
 
 def _blocks_of_users(r: DataFrame, pairs_per_cell: int) -> int:
-    """Into how many blocks to divide the users, so that no two blocks have too many pairs or co-ratings."""
-    co = r.groupBy("movie_id").agg(F.count("*").alias("_n")).agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    """Into how many blocks to divide the users, so that no two have too many pairs, co-ratings or ratings."""
+    n, co = r.groupBy("movie_id").agg(F.count("*").alias("_n")).agg(
+        F.sum("_n"), F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()
     users = r.select("user_id").distinct().count()
     cells = max(int(r.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                min(co, users * (users - 1) / 2) / pairs_per_cell, co / CO_RATINGS_PER_CELL)
-    return math.ceil(math.sqrt(2 * cells))
+                min(co or 0, users * (users - 1) / 2) / pairs_per_cell, (co or 0) / CO_RATINGS_PER_CELL)
+    return math.ceil(max(math.sqrt(2 * cells), 2 * (n or 0) / RATINGS_PER_CELL))
 
 
-def co_ratings_by_cell(r: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
-    """The co-ratings of every two users, all those of a pair in one partition.
+def _cosines_in_cell(batches: Iterator[pa.RecordBatch], min_common: int) -> Iterator[pa.RecordBatch]:
+    """Cosines of the users marked ``first`` with those marked ``second``, one user after the other.
 
-    A sum per pair then needs no shuffle of co-ratings, which are many more
-    than the ratings. The users are divided into blocks by a hash, and every
-    two blocks form a cell, named by the column ``cell``. A user's ratings go
-    as one row to each cell of the user's block. The user with the smaller id
-    may come first or second: ``user_1``, ``rating_a``, ``user_2``, ``rating_b``.
+    Only one user's sums are held at a time, so memory does not depend on the number of pairs.
     """
-    blocks = _blocks_of_users(r, pairs_per_cell)
-    own, other = F.col("_own"), F.col("_other")
-    low, high = F.least(own, other), F.greatest(own, other)
-    placed = rating_lists(r).withColumn("_own", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")).select(
-        (F.floor(high * (high + 1) / 2).cast("int") + low).alias("cell"), (own <= other).alias("_first"),
-        (own >= other).alias("_second"), "user_id", "movie_ids", "ratings")
-    rows = placed.repartitionById(blocks * (blocks + 1) // 2, F.col("cell")).select(
-        "cell", "_first", "_second", "user_id", F.inline(F.arrays_zip("movie_ids", "ratings")).alias("movie_id", "rating"))
-    rater = F.struct("user_id", "rating")
-    movies = rows.groupBy("cell", "movie_id").agg(
-        F.collect_list(F.when(F.col("_first"), rater)).alias("_a"), F.collect_list(F.when(F.col("_second"), rater)).alias("_b"),
-        F.bool_and(F.col("_first") & F.col("_second")).alias("_same"))
-    first = movies.where((F.size("_a") > 0) & (F.size("_b") > 0)).select(
-        "cell", "movie_id", "_same", "_b", F.inline("_a").alias("user_1", "rating_a"))
-    return first.select("cell", "movie_id", "_same", "user_1", "rating_a", F.inline("_b").alias("user_2", "rating_b")).where(
-        ~F.col("_same") | (F.col("user_1") < F.col("user_2"))).drop("_same")
-
-
-def cosine_from_co_ratings(co: DataFrame, left: str = "user_a", right: str = "user_b", *within: str) -> DataFrame:
-    """Cosine similarity and co-rated count per pair; 0 when a norm is 0.
-
-    All rows of a pair have the same values in the columns ``within``.
-    """
-    agg = co.groupBy(*within, left, right).agg(
+    cell = pa.Table.from_batches(batches)
+    users, first, second = (cell[c].to_numpy() for c in ("user_id", "first", "second"))
+    ends = np.cumsum(pc.list_value_length(cell["movie_ids"]).to_numpy())
+    ratings = pc.list_flatten(cell["ratings"]).to_numpy()
+    _, movies = np.unique(pc.list_flatten(cell["movie_ids"]).to_numpy(), return_inverse=True)
+    # The second users' ratings by movie; users are numbered by their place among these users.
+    row = np.repeat(np.arange(len(users)), np.diff(ends, prepend=0))
+    theirs = np.flatnonzero(second[row])
+    theirs = theirs[np.argsort(movies[theirs], kind="stable")]
+    rater, their_rating, others = (np.cumsum(second) - 1)[row[theirs]], ratings[theirs], users[second]
+    raters = np.bincount(movies[theirs], minlength=movies.max(initial=0) + 1)
+    starts = np.cumsum(raters) - raters
+    found, n_found = [], 0
+    for i in np.flatnonzero(first):
+        mine = slice(ends[i - 1] if i else 0, ends[i])
+        n = raters[movies[mine]]
+        at = np.repeat(starts[movies[mine]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        a, b, other = np.repeat(ratings[mine], n), their_rating[at], rater[at]
+        common = np.bincount(other, minlength=len(others))
+        # Users marked both ways meet twice, and themselves.
+        pairs = np.flatnonzero((common >= max(1, min_common)) & ((others > users[i]) | ~(first[i] & second[i])))
+        dot, norm_a, norm_b = (np.bincount(other, v, len(others))[pairs] for v in (a * b, a * a, b * b))
+        with np.errstate(all="ignore"):
+            norm = np.sqrt(norm_a) * np.sqrt(norm_b)
+            similarity = np.where(norm == 0, 0.0, dot / norm)
+        found.append((np.minimum(others[pairs], users[i]), np.maximum(others[pairs], users[i]), similarity, common[pairs]))
+        n_found += len(pairs)
+        if n_found >= PAIRS_AT_ONCE:
+            yield _pair_batch(found)
+            found, n_found = [], 0
+    if found:
+        yield _pair_batch(found)
+
+
+def _pair_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                      ["user_a", "user_b", "similarity", "n_common"])
+
+
+def cosine_from_co_ratings(co: DataFrame, left: str = "user_a", right: str = "user_b") -> DataFrame:
+    """Cosine similarity and co-rated count per pair; 0 when a norm is 0."""
+    agg = co.groupBy(left, right).agg(
         F.sum(F.col("rating_a") * F.col("rating_b")).alias("_dot"),
         F.sum(F.col("rating_a") * F.col("rating_a")).alias("_na"),
         F.sum(F.col("rating_b") * F.col("rating_b")).alias("_nb"),
@@ -124,11 +145,27 @@ def cosine_from_co_ratings(co: DataFrame, left: str = "user_a", right: str = "us
     return agg.select(left, right, similarity.alias("similarity"), "n_common")
 
 
-def user_cosine(r: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
-    """``user_a < user_b``, ``similarity``, ``n_common`` for pairs sharing a movie."""
-    found = cosine_from_co_ratings(co_ratings_by_cell(r, pairs_per_cell), "user_1", "user_2", "cell")
-    return found.select(F.least("user_1", "user_2").alias("user_a"), F.greatest("user_1", "user_2").alias("user_b"),
-                        "similarity", "n_common")
+def user_cosine(r: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, min_common: int = 1) -> DataFrame:
+    """``user_a < user_b``, ``similarity``, ``n_common`` for pairs sharing ``min_common`` movies.
+
+    Co-ratings are many more than ratings, so they are summed up where they
+    are made. The users are divided into blocks by a hash, and every two
+    blocks form a cell. A user's ratings go as one row to each cell of the
+    user's block, and each cell yields the pairs between its two blocks.
+    """
+    blocks = _blocks_of_users(r, pairs_per_cell)
+    own, other = F.col("_own"), F.col("_other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    placed = rating_lists(r).withColumn("_own", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")).select(
+        (F.floor(high * (high + 1) / 2).cast("int") + low).alias("cell"), (own <= other).alias("first"),
+        (own >= other).alias("second"), "user_id", "movie_ids", "ratings")
+
+    def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _cosines_in_cell(batches, min_common)
+
+    return placed.repartitionById(blocks * (blocks + 1) // 2, F.col("cell")).groupBy("cell").applyInArrow(
+        cosines, "user_a long, user_b long, similarity double, n_common long")
 
 
 def symmetrize(pairs: DataFrame) -> DataFrame:
@@ -286,7 +323,7 @@ def find_neighbors(
     if users is not None and 2 * users.distinct().count() < pruned.select("user_id").distinct().count():
         sym = similarities_for_users(pruned, users, rows_per_bucket)
     else:
-        sym = symmetrize(user_cosine(pruned))
+        sym = symmetrize(user_cosine(pruned, min_common=min_common))
         if users is not None:
             sym = sym.join(users.select("user_id"), "user_id", "left_semi")
     return materialize(top_neighbors(sym, min_common, k), "neighbors")

@@ -66,7 +66,7 @@ def user_cosine(spark: SparkSession, root: str) -> DataFrame:
 def similar_user_pairs(spark: SparkSession, root: str, min_common: int = MIN_COMMON) -> DataFrame:
     """Pairs with at least ``min_common`` shared movies."""
     r = sim.users_with_min_movies(rating_matrix(spark, root), min_common)
-    return sim.user_cosine(r).where(F.col("n_common") >= min_common)
+    return sim.user_cosine(r, min_common=min_common)
 
 
 def symmetric_similarities(spark: SparkSession, root: str) -> DataFrame:

@@ -183,3 +183,13 @@ def test_scores_are_summed_where_neighbours_ratings_arrive(spark):
     assert best(sim.exclude_rated(placed, r)) == best(sim.exclude_rated(plain, r))
     # The only rows that move are lists of ratings, one for each neighbour and block of users.
     assert _plan(sim.top_recommendations(placed, 3)).split("Exchange shufflepartitionid")[0].count("Exchange") == 0
+
+
+def test_sums_of_pairs_are_not_kept_in_memory(spark):
+    rows = [(u, m, float((u * m) % 9 + 1) / 2) for u in range(1, 30) for m in range(1, 12) if (u + m) % 3]
+    found = sim.user_cosine(ratings_df(spark, rows), pairs_per_cell=20, min_common=6)
+    want = {k: v for k, v in _brute_cosine(rows).items() if v[1] >= 6}
+    got = {(x.user_a, x.user_b): (x.similarity, x.n_common) for x in found.collect()}
+    assert set(got) == set(want) and want
+    assert all(got[k][1] == n and abs(got[k][0] - s) < 1e-12 for k, (s, n) in want.items())
+    assert "Aggregate" not in _plan(found).split("Exchange shufflepartitionid")[0]
