@@ -43,7 +43,7 @@ KEPT_BUCKETS = 70
 def _neighbors(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS) -> DataFrame:
     """Top neighbours, stored once (the neighbour join measures them before it runs)."""
     pruned = sim.users_with_min_movies(r, min_common)
-    return materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned)), min_common, k),
+    return materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned, min_common=min_common)), min_common, k),
                        "neighbors")
 
 
