@@ -137,7 +137,7 @@ def holdout_error(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS
     """
     kept, held = kept_and_held(r)
     pruned = sim.users_with_min_movies(kept, min_common)
-    neighbors = materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned)), min_common, k), "neighbors")
+    neighbors = materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned, min_common=min_common)), min_common, k), "neighbors")
     scores = sim.predict_ratings(sim.neighbor_ratings_by_user(neighbors, kept, own=held)).where(
         "own_rating IS NOT NULL").select("user_id", "movie_id", "score")
     error = F.col("rating") - F.col("score")
