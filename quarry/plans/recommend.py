@@ -42,13 +42,12 @@ KEPT_BUCKETS = 70
 
 def _neighbors(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS) -> DataFrame:
     """Top neighbours, stored once (the neighbour join measures them before it runs)."""
-    pruned = sim.users_with_min_movies(r, min_common)
-    return materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned, min_common=min_common)), min_common, k),
-                       "neighbors")
+    return sim.find_neighbors(r, min_common=min_common, k=k)
 
 
-def _predictions(r: DataFrame) -> DataFrame:
-    return sim.predict_ratings(sim.neighbor_ratings_by_user(_neighbors(r), r))
+def _predictions(r: DataFrame, n: int | None = None) -> DataFrame:
+    """Scores of all candidates, or those that can be among a user's ``n`` best."""
+    return sim.predict_ratings(sim.neighbor_ratings_by_user(_neighbors(r), r), n)
 
 
 # ------------------------------------------------------------------ queries
@@ -92,12 +91,12 @@ def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def top_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The 30 best-scoring candidates of each user."""
-    return sim.top_recommendations(_predictions(rating_matrix(spark, root)), RESULTS)
+    return sim.top_recommendations(_predictions(rating_matrix(spark, root), RESULTS), RESULTS)
 
 
 def attach_titles(spark: SparkSession, root: str) -> DataFrame:
     """Ranked recommendations with movie titles."""
-    recs = sim.top_recommendations(_predictions(rating_matrix(spark, root)), RESULTS)
+    recs = sim.top_recommendations(_predictions(rating_matrix(spark, root), RESULTS), RESULTS)
     return sim.attach_titles(recs, parsed_movies(spark, root))
 
 
@@ -136,9 +135,7 @@ def holdout_error(r: DataFrame, min_common: int = MIN_COMMON, k: int = NEIGHBORS
     from these alone and are compared with the others.
     """
     kept, held = kept_and_held(r)
-    pruned = sim.users_with_min_movies(kept, min_common)
-    neighbors = materialize(sim.top_neighbors(sim.symmetrize(sim.user_cosine(pruned, min_common=min_common)), min_common, k), "neighbors")
-    scores = sim.predict_ratings(sim.neighbor_ratings_by_user(neighbors, kept, own=held)).where(
+    scores = sim.predict_ratings(sim.neighbor_ratings_by_user(_neighbors(kept, min_common, k), kept, own=held)).where(
         "own_rating IS NOT NULL").select("user_id", "movie_id", "score")
     error = F.col("rating") - F.col("score")
     return held.join(scores, ["user_id", "movie_id"], "left").agg(
@@ -154,7 +151,7 @@ def recommendation_holdout_error(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of users who get any recommendation, and number of different movies recommended."""
     r = rating_matrix(spark, root)
-    listed = sim.top_recommendations(_predictions(r), RESULTS).select("user_id", "movie_id", F.col("user_id").alias("listed"))
+    listed = sim.top_recommendations(_predictions(r, RESULTS), RESULTS).select("user_id", "movie_id", F.col("user_id").alias("listed"))
     everyone = r.select("user_id", F.lit(None).cast("long").alias("movie_id"), F.lit(None).cast("long").alias("listed"))
     counts = everyone.distinct().union(listed).agg(
         F.countDistinct("user_id").alias("users"), F.countDistinct("listed").alias("users_with_list"),

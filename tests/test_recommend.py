@@ -193,3 +193,41 @@ def test_sums_of_pairs_are_not_kept_in_memory(spark):
     assert set(got) == set(want) and want
     assert all(got[k][1] == n and abs(got[k][0] - s) < 1e-12 for k, (s, n) in want.items())
     assert "Aggregate" not in _plan(found).split("Exchange shufflepartitionid")[0]
+
+
+def _rated():
+    return [(u, m, float((u * m) % 9 + 1) / 2) for u in range(1, 40) for m in range(1, 12) if (u + m) % 3]
+
+
+def test_only_the_nearest_users_leave_the_search(spark):
+    r = ratings_df(spark, _rated())
+    near = sim.nearest_users(r, min_common=2, k=3, ratings_per_block=100)
+    want = sim.top_neighbors(sim.symmetrize(sim.user_cosine(r)), min_common=2, k=3)
+
+    def rows(neighbors):
+        return sorted((x.user_id, x.rank, x.neighbor_id, x.weight, x.n_common) for x in neighbors.collect())
+
+    assert rows(sim.top_neighbors(near, min_common=2, k=3)) == rows(want)
+    # Three for each user and each of the parts that 100 ratings make.
+    assert near.count() <= 39 * 3 * math.ceil(len(_rated()) / 100) < sim.symmetrize(sim.user_cosine(r, min_common=2)).count()
+
+
+def test_ratings_are_copied_to_few_tasks_however_many_neighbours(spark):
+    r = ratings_df(spark, _rated())
+    neighbors = sim.top_neighbors(sim.symmetrize(sim.user_cosine(r)), min_common=2, k=30).localCheckpoint()
+    placed = sim.neighbor_ratings_by_user(neighbors, r, ratings_per_block=400)
+    copies = placed.where("NOT asks").agg(F.sum(F.size("ids"))).first()[0]
+    assert copies <= len(_rated()) * max(3, 3 * spark.sparkContext.defaultParallelism)
+
+
+def test_best_scores_are_kept_across_parts_of_the_movies(spark):
+    r = ratings_df(spark, _rated())
+    neighbors = sim.top_neighbors(sim.symmetrize(sim.user_cosine(r)), min_common=2, k=4).localCheckpoint()
+    plain = sim.predict_ratings(sim.neighbor_ratings(neighbors, r)).localCheckpoint()
+
+    def best(pred):
+        return sorted((x.user_id, x.rank, x.movie_id, round(x.score, 9)) for x in sim.top_recommendations(pred, 2).collect())
+
+    for unseen, want in ((False, plain), (True, sim.exclude_rated(plain, r))):
+        placed = sim.neighbor_ratings_by_user(neighbors, r, own=r if unseen else None, ratings_per_block=60)
+        assert best(sim.predict_ratings(placed, 2, unseen)) == best(want)
