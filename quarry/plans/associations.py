@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.itemsets import frequent_sets
 from quarry.operators.sizing import materialize, work_dir
 from quarry.operators.similarity import movie_titles
 from quarry.plans.ratings import parsed_movies, rating_matrix
@@ -24,17 +24,15 @@ def liking_rules(r: DataFrame, min_users: int = MIN_USERS, min_confidence: float
     """
     r = materialize(r, "ratings")
     users = r.select("user_id").distinct().count()
-    baskets = materialize(r.where(F.col("rating") >= LIKED).groupBy("user_id").agg(
-        F.collect_set("movie_id").alias("items")), "liked-movies")
-    n = max(1, baskets.count())
-    # Half a user less than the limit, so that rounding of the share does not matter.
-    model = FPGrowth(minSupport=min(1.0, max(0.0, min_users - 0.5) / n), minConfidence=min_confidence).fit(baskets)
-    single = model.freqItemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("also_liked"), F.col("freq").alias("_likers"))
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("liked"), F.col("consequent")[0].alias("also_liked"),
-        F.round(F.col("support") * n).cast("long").alias("n_users"), "confidence")
-    return rules.where(F.col("n_users") >= min_users).join(single, "also_liked").select(
+    liked = r.where((F.col("rating") >= LIKED) & F.col("movie_id").isNotNull()).select(
+        F.col("user_id").alias("basket"), F.col("movie_id").alias("item")).distinct()
+    sets = materialize(frequent_sets(materialize(liked, "liked-movies"), max(1, min_users)), "liked-sets")
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("also_liked"), F.col("n").alias("_likers"))
+    rules = sets.where(F.size("items") > 1).select("items", F.explode("items").alias("also_liked"), F.col("n").alias("n_users")).select(
+        F.array_remove("items", F.col("also_liked")).alias("liked"), "also_liked", "n_users")
+    first = sets.select(F.col("items").alias("liked"), F.col("n").alias("_n"))
+    return rules.join(first, "liked").withColumn("confidence", F.col("n_users") / F.col("_n")).where(
+        F.col("confidence") >= min_confidence).join(single, "also_liked").select(
         "liked", "also_liked", "n_users", "confidence", (F.col("confidence") / (F.col("_likers") / users)).alias("lift"))
 
 

@@ -98,6 +98,13 @@ def test_liking_rules_equal_exact_counts(spark):
     assert associations.liking_rules(ratings_df(spark, [])).collect() == []
 
 
+def test_liking_rules_with_a_user_who_likes_very_many_movies(spark):
+    rows = [(0, m, 5.0) for m in range(1500)] + [(m + 1, m, 5.0) for m in range(1500)] + [(9999, 1, 4.0), (9999, 2, 4.5)]
+    found = associations.liking_rules(ratings_df(spark, rows), 2, 0.5).collect()
+    assert {(tuple(r.liked), r.also_liked, r.n_users, round(r.confidence, 9)) for r in found} == {
+        ((1,), 2, 2, round(2 / 3, 9)), ((2,), 1, 2, round(2 / 3, 9))}
+
+
 def test_rules_are_written_with_titles(spark, tmp_path):
     rules = associations.movies_liked_together(spark, os.path.join(data_root(), "sf0.1"), str(tmp_path / "titled"))
     titled = spark.read.parquet(str(tmp_path / "titled"))
