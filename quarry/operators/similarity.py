@@ -385,7 +385,11 @@ def _scoring(part: pa.Table, n: int | None, unseen: bool) -> Callable[..., tuple
         seen = own_rating[candidate]
         own_rating[movie[mine]] = np.nan
         left = np.flatnonzero(np.isnan(seen)) if unseen else np.arange(len(seen))
-        best = left[_best(score[left], movies[candidate[left]], n)]
+        if n is None:
+            # Equal values one after the other make the many rows of all candidates smaller in files.
+            best = left[np.lexsort((candidate[left], score[left], count[left]))]
+        else:
+            best = left[_best(score[left], movies[candidate[left]], n)]
         return movies[candidate[best]], score[best], count[best], seen[best]
 
     return answer

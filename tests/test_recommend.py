@@ -231,3 +231,12 @@ def test_best_scores_are_kept_across_parts_of_the_movies(spark):
     for unseen, want in ((False, plain), (True, sim.exclude_rated(plain, r))):
         placed = sim.neighbor_ratings_by_user(neighbors, r, own=r if unseen else None, ratings_per_block=60)
         assert best(sim.predict_ratings(placed, 2, unseen)) == best(want)
+
+
+def test_equal_scores_of_a_user_are_stored_together(spark):
+    r = ratings_df(spark, _rated())
+    neighbors = sim.top_neighbors(sim.symmetrize(sim.user_cosine(r)), min_common=2, k=4)
+    by_user = {}
+    for x in sim.predict_ratings(sim.neighbor_ratings_by_user(neighbors, r)).collect():
+        by_user.setdefault(x.user_id, []).append((x.n_neighbors, x.score, x.movie_id))
+    assert by_user and all(rows == sorted(rows) for rows in by_user.values())
